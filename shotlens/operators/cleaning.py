@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotlens.functions import clean_product, nan_to_null, not_header
@@ -187,3 +187,27 @@ def impute_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str], axis: s
     means = clean.groupBy(*keys).agg(*[F.avg(c).alias(f"_m__{c}") for c in cols])
     joined = join_on_keys(clean, means, keys) if keys else clean.crossJoin(means)
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_m__{c}")) for c in cols}).select(*clean.columns)
+
+
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key (NULL equals NULL, NaN equals NaN): the smallest by
+    ``order`` and then by every other column, so identical rows count once and
+    the choice does not depend on partitioning."""
+    key = list(key)
+    order = [c for c in order if c not in key]
+    rest = [c for c in df.columns if c not in key and c not in order]
+    packed = F.struct(*[F.col(c) for c in order + rest])
+    picked = df.groupBy(*key).agg(F.min(packed).alias("_row"))
+    return picked.select(*[F.col(k) for k in key], *[F.col("_row").getField(c).alias(c) for c in order + rest]) \
+                 .select(*df.columns)
+
+
+def pivot_fields(points: DataFrame, keys: Sequence[str], fields: Sequence[str], value: Column,
+                 field_col: str = "_field") -> DataFrame:
+    """Long points to one row per key with one column per field.
+
+    ``value`` is an aggregate expression that picks the value among points
+    sharing (key, field). The field list is given, so Spark does not scan the
+    data for distinct field names first.
+    """
+    return points.groupBy(*keys).pivot(field_col, list(fields)).agg(value)

@@ -9,6 +9,7 @@ the caller passes it and the setting is still unset, as tests do.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared working folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a machine-local temporary folder would not
-    survive the loss of an executor on a cluster.
+    On a cluster it raises when the setting is missing, because a
+    machine-local temporary folder would not survive the loss of an executor;
+    a local session falls back to a fresh scratch folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session has no other machine to share with: its own
+        # scratch folder is as durable as the session itself.
+        path = tempfile.mkdtemp(prefix="shotlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared working folder")
     if spark.sparkContext.getCheckpointDir() is None:

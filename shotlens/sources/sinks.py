@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shotlens.functions import nan_to_null
+from shotlens.operators.cleaning import first_per_key
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
@@ -25,21 +26,6 @@ def null_safe_condition(left: DataFrame, right: DataFrame, key: Sequence[str]) -
     return cond
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key (null-safe): the smallest by ``order``, then by all other
-    columns, so identical rows count once and the choice is deterministic.
-
-    Runs as a hash aggregate with map-side partial aggregation, so repeated
-    rows collapse before the shuffle.
-    """
-    key = list(key)
-    rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest]).alias("_row")
-    picked = df.groupBy(*key).agg(F.min(packed).alias("_row"))
-    return picked.select(*[F.col(k) for k in key], *[F.col("_row").getField(c).alias(c) for c in list(order) + rest]) \
-                 .select(*df.columns)
-
-
 def anti_join_stored(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key (null-safe) is not in ``stored``."""
     if stored is None:
@@ -78,14 +64,17 @@ def new_rows(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[st
     return anti_join_stored(candidates, read_if_exists(spark, table), key)
 
 
-def append_new(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[str],
-               order: Sequence[str] = (), partition_by: Sequence[str] = ("factory",)) -> DataFrame:
-    """Idempotent insert into a zone; returns the rows that were added.
+def append_rows(spark: SparkSession, added: DataFrame, table: str,
+                partition_by: Sequence[str] = ("factory",)) -> DataFrame:
+    """Append rows to a zone and return them.
 
-    The added rows are written first and read back, so the returned frame does
-    not recompute against the grown table.
+    The rows are checkpointed into the shared working folder first, so the
+    returned frame is what was written: re-evaluating it after the append
+    would otherwise find the keys stored and return nothing.
     """
-    added = new_rows(spark, batch, table, key, order)
+    from shotlens.session import checkpoint_dir
+    checkpoint_dir(spark)
+    added = added.checkpoint(eager=True)
     writer = added.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -93,6 +82,12 @@ def append_new(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[
     return added
 
 
+def append_new(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[str],
+               order: Sequence[str] = (), partition_by: Sequence[str] = ("factory",)) -> DataFrame:
+    """Idempotent insert into a zone; returns the rows that were added."""
+    return append_rows(spark, new_rows(spark, batch, table, key, order), table, partition_by)
+
+
 def write_snapshot(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (dated snapshots)."""
     (df.write.mode("overwrite")

@@ -97,13 +97,14 @@ def clean_shots_etl(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
     return _land(spark, added, zone_dir, CLEAN_ZONE)
 
 
-def pivot_telemetry(points: DataFrame, as_of: dt.datetime, lookback_days: int = 50,
+def pivot_telemetry(points: DataFrame, as_of: dt.datetime | None, lookback_days: int | None = 50,
                     measurement: str = SHOT_MEASUREMENT) -> DataFrame:
     """Shot points of one measurement to one row per (factory, _time) with one
     text column per field. Repeated points: latest ``_stop``, then greatest text.
     Rows whose ``All_Mold_Number`` is the text ``'NaN'`` are dropped."""
-    since = to_timestamp_literal(cutoff(as_of, days=lookback_days))
-    pts = points.filter((F.col("_measurement") == measurement) & (F.col("_time") > since))
+    pts = points.filter(F.col("_measurement") == measurement)
+    if lookback_days is not None:
+        pts = pts.filter(F.col("_time") > to_timestamp_literal(cutoff(as_of, days=lookback_days)))
     pick = F.max(F.struct("_stop", "_value")).getField("_value")
     wide = pivot_fields(pts, ["factory", "_time"], D_FIELDS, pick)
     return drop_sentinels(wide, {"All_Mold_Number": "NaN"}).select("factory", "_time", *D_FIELDS)

@@ -10,4 +10,12 @@ Every operator is a function from DataFrame to DataFrame with a ``keys``
 argument, so one job covers a whole fleet of factories and machines.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (the Arrow kernels of the detectors)
+# are shipped by value, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schema", "session"]

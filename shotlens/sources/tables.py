@@ -46,6 +46,7 @@ def latest_snapshot(df: DataFrame, keys=("factory",), date_col: str = "snapshot_
     """Rows of the latest snapshot date per key (a small aggregate joined back)."""
     keys = list(keys)
     latest = df.groupBy(*keys).agg(F.max(date_col).alias("_latest"))
-    return (df.join(latest, on=keys)
+    joined = df.join(latest, on=keys) if keys else df.crossJoin(latest)
+    return (joined
               .filter(F.col(date_col) == F.col("_latest"))
               .drop("_latest"))

@@ -58,3 +58,246 @@ def run_summary(runs: DataFrame, keys: Sequence[str], ts: str = "TimeStamp", run
     keys = as_list(keys)
     return runs.groupBy(*keys, run_col).agg(F.min(ts).alias("start_time"), F.max(ts).alias("end_time"),
                                              F.count(F.lit(1)).alias("rows"))
+
+
+def running_total(df: DataFrame, keys: Sequence[str], value, out_col: str, ts: str = "TimeStamp",
+                  order: Sequence[str] = ("idx",), bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """Running sum of ``value`` per key in ``(ts, order)`` order, this row included.
+
+    A window per (keys, day) sums inside each day and a small per-day table
+    carries the totals of earlier days, so no window holds a whole key.
+    """
+    keys = as_list(keys)
+    v = F.col(value) if isinstance(value, str) else value
+    rows = df.withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros))).withColumn("_v", v)
+    w = Window.partitionBy(*keys, "_b").orderBy(F.col(ts), *[F.col(c) for c in order]) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_local", F.sum("_v").over(w))
+    totals = rows.groupBy(*keys, "_b").agg(F.sum("_v").alias("_tot"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(wb), F.lit(0))).drop("_tot")
+    out = join_on_keys(rows, totals, [*keys, "_b"])
+    return out.withColumn(out_col, F.col("_off") + F.col("_local")).drop("_b", "_v", "_local", "_off")
+
+
+def with_positions(df: DataFrame, keys: Sequence[str], ts: str = "TimeStamp", order: Sequence[str] = ("idx",),
+                   pos_col: str = "position") -> DataFrame:
+    """Position 0..n-1 of every row in ``(ts, order)`` order within its key."""
+    out = running_total(df, keys, F.lit(1).cast("long"), "_cnt", ts, order)
+    return out.withColumn(pos_col, (F.col("_cnt") - 1).cast("long")).drop("_cnt")
+
+
+def with_previous_time(df: DataFrame, keys: Sequence[str], ts: str = "TimeStamp", order: Sequence[str] = ("idx",),
+                       out_col: str = "prev_time", bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """The previous row's time in ``(ts, order)`` order (NULL for the first row)."""
+    keys = as_list(keys)
+    rows = df.withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
+    w = Window.partitionBy(*keys, "_b").orderBy(F.col(ts), *[F.col(c) for c in order])
+    rows = rows.withColumn("_lag", F.lag(F.col(ts)).over(w))
+    last = rows.groupBy(*keys, "_b").agg(F.max(ts).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy("_b")
+    last = last.withColumn("_prev_last", F.lag("_last").over(wb)).drop("_last")
+    out = join_on_keys(rows, last, [*keys, "_b"])
+    return out.withColumn(out_col, F.coalesce(F.col("_lag"), F.col("_prev_last"))).drop("_b", "_lag", "_prev_last")
+
+
+def mean_per_timestamp(df: DataFrame, keys: Sequence[str], cols: Sequence[str], ts: str = "TimeStamp") -> DataFrame:
+    """Mean of every sensor over rows sharing a timestamp (NULL/NaN skipped) and the row count."""
+    keys = as_list(keys)
+    return df.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("rows"),
+                                     *[F.avg(F.nanvl(F.col(c), F.lit(None).cast("double"))).alias(c) for c in cols])
+
+
+def to_series(df: DataFrame, keys: Sequence[str], cols: Sequence[str], ts: str = "TimeStamp",
+              extra: Sequence[str] = ("idx",)) -> DataFrame:
+    """Wide rows to long ``(keys, sensor, ts, value)`` series, NULL and NaN values left out."""
+    keys = as_list(keys)
+    long = df.select(*keys, ts, *extra, *cols).unpivot([*keys, ts, *extra], list(cols), "sensor", "value")
+    return long.filter(F.col(ts).isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
+
+
+def time_buckets(series: DataFrame, keys: Sequence[str], interval_seconds: float, ts: str = "TimeStamp",
+                 value: str = "value") -> DataFrame:
+    """Fixed buckets anchored at each series' first reading: one row per bucket
+    from 0 to the last reading's bucket, empty buckets with n = 0 and NULL mean."""
+    keys = as_list(keys)
+    step = int(round(interval_seconds * 1_000_000))
+    t0 = series.groupBy(*keys).agg(F.min(ts).alias("_t0"))
+    rows = join_on_keys(series, t0, keys)
+    rows = rows.withColumn("bucket", F.floor((F.unix_micros(ts) - F.unix_micros("_t0")) / F.lit(step)).cast("long"))
+    agg = rows.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
+    last = agg.groupBy(*keys).agg(F.max("bucket").alias("_last"))
+    spine = join_on_keys(last, t0, keys).select(
+        *keys, "_t0", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last"))).alias("bucket"))
+    out = join_on_keys(spine, agg, [*keys, "bucket"], "left")
+    start = F.timestamp_micros(F.unix_micros("_t0") + F.col("bucket") * F.lit(step))
+    return out.select(*keys, "bucket", start.alias("bucket_start"),
+                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "mean")
+
+
+def regularize(series: DataFrame, keys: Sequence[str], min_rows: int = 101, ts: str = "TimeStamp",
+               order: Sequence[str] = ("idx",), value: str = "value") -> DataFrame:
+    """Series with at least ``min_rows`` rows, with positions and, when every
+    step between consecutive times is equal, that step in seconds."""
+    keys = as_list(keys)
+    sizes = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    rows = join_on_keys(series, sizes.filter(F.col("_n") >= min_rows), keys, "left_semi")
+    rows = with_positions(with_previous_time(rows, keys, ts, order), keys, ts, order)
+    diff = F.unix_micros(ts) - F.unix_micros("prev_time")
+    steps = rows.groupBy(*keys).agg(F.min(diff).alias("_lo"), F.max(diff).alias("_hi"))
+    out = join_on_keys(rows, steps, keys)
+    regular = F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True))
+    return out.select(*keys, "position", ts, value, regular.alias("regular"),
+                      F.when(regular, F.col("_lo") / F.lit(1e6)).alias("step_seconds"))
+
+
+def rolling_sequences(df: DataFrame, keys: Sequence[str], value: str, window: int = 100, target: int = 1,
+                      step: int = 1, ts: str = "TimeStamp", order: Sequence[str] = ("idx",),
+                      chunk: int = 4096) -> DataFrame:
+    """Complete sliding windows of ``window`` values and the ``target`` values
+    after them. NULL/NaN rows are bad: windows never touch one, and in each
+    segment between bad rows windows start at the segment start and every
+    ``step`` positions after it.
+
+    Positions are cut into chunks of ``chunk`` positions; each chunk also
+    receives the first ``window + target - 1`` rows of the next chunk, so a
+    window per (key, chunk) sees every window that starts in the chunk.
+    """
+    keys = as_list(keys)
+    span = window + target
+    rows = df.withColumn("_x", F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double")))
+    rows = with_positions(rows, keys, ts, order)
+    c = F.floor(F.col("position") / F.lit(chunk)).cast("long")
+    home = F.array(c)
+    halo = F.when((F.pmod(F.col("position"), F.lit(chunk)) < F.lit(span - 1)) & (c > 0), F.array(c, c - 1)).otherwise(home)
+    rows = rows.withColumn("_chunk", F.explode(halo)).withColumn("_home", c)
+    w = Window.partitionBy(*keys, "_chunk").orderBy("position")
+    ahead = w.rowsBetween(0, span - 1)
+    rows = (rows.withColumn("_vals", F.collect_list(F.coalesce(F.col("_x"), F.lit(float("nan")))).over(ahead))
+                .withColumn("_bad", F.count_if(F.col("_x").isNull()).over(ahead))
+                .withColumn("_last", F.max("position").over(ahead)))
+    ok = ((F.col("_chunk") == F.col("_home")) & (F.size("_vals") == span) & (F.col("_bad") == 0)
+          & (F.col("_last") == F.col("position") + span - 1))
+    starts = rows.filter(ok)
+    if step > 1:
+        lastbad = _last_bad_before(df, keys, value, ts, order)
+        starts = join_on_keys(starts, lastbad, [*keys, "position"], "left")
+        seg = F.coalesce(F.col("_seg_start"), F.lit(0))
+        starts = starts.filter(F.pmod(F.col("position") - seg, F.lit(step)) == 0)
+    return starts.select(*keys, F.col("position").alias("start"), F.slice("_vals", 1, window).alias("inputs"),
+                         F.slice("_vals", window + 1, target).alias("targets"))
+
+
+def _last_bad_before(df: DataFrame, keys, value, ts, order) -> DataFrame:
+    """Per position, the start of its segment (one after the last bad row before it)."""
+    rows = df.withColumn("_x", F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double")))
+    rows = with_positions(rows, keys, ts, order)
+    bad = rows.filter(F.col("_x").isNull()).select(*keys, (F.col("position") + 1).alias("_seg_start"))
+    marks = rows.select(*keys, "position").join(bad.withColumnRenamed("_seg_start", "position")
+                                                .withColumn("_seg_start", F.col("position")), [*keys, "position"], "left")
+    marks = marks.withColumn("_b", F.floor(F.col("position") / F.lit(4096)))
+    w = Window.partitionBy(*keys, "_b").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    marks = marks.withColumn("_loc", F.max("_seg_start").over(w))
+    tops = marks.groupBy(*keys, "_b").agg(F.max("_seg_start").alias("_top"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.withColumn("_prev", F.max("_top").over(wb)).drop("_top")
+    marks = join_on_keys(marks, tops, [*keys, "_b"])
+    return marks.select(*keys, "position", F.greatest(F.col("_loc"), F.col("_prev")).alias("_seg_start"))
+
+
+def unroll_windows(windows: DataFrame, keys: Sequence[str], window: int, start: str = "start",
+                   values: str = "inputs") -> DataFrame:
+    """Overlapping windows back to a series: the median of all window values
+    at each position, from position ``window - 1`` on."""
+    keys = as_list(keys)
+    elems = windows.select(*keys, start, F.posexplode(values).alias("_i", "_v"))
+    elems = elems.withColumn("position", F.col(start) + F.col("_i")).filter(F.col("position") >= window - 1)
+    return elems.groupBy(*keys, "position").agg(F.median("_v").alias("value"), F.count(F.lit(1)).alias("n"))
+
+
+def work_intervals(df: DataFrame, keys: Sequence[str], value: str, q: float = 0.5, idle_len: int = 30,
+                   min_len: int = 50, ts: str = "TimeStamp", order: Sequence[str] = ("idx",)) -> tuple[DataFrame, DataFrame]:
+    """Working intervals ``[start, end)`` between idle spans, and the rows
+    with their positions.
+
+    A row is idle when ``abs(x)`` is at most the ``q`` quantile of ``abs(x)``
+    of its key (NULL is not idle). Idle spans are runs of at least
+    ``idle_len`` idle rows, found as islands: consecutive idle rows share
+    ``position - idle rows before``. Intervals longer than ``min_len`` rows
+    are returned.
+    """
+    keys = as_list(keys)
+    x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
+    rows = with_positions(df.withColumn("_x", x), keys, ts, order)
+    thr = rows.groupBy(*keys).agg(F.percentile(F.abs("_x"), float(q)).alias("_thr"), F.count(F.lit(1)).alias("_n"))
+    rows = join_on_keys(rows, thr, keys)
+    idle = F.coalesce(F.abs("_x") <= F.col("_thr"), F.lit(False))
+    rows = running_total(rows.withColumn("_idle", idle.cast("long")), keys, "_idle", "_idle_upto", ts, order)
+    islands = (rows.filter("_idle = 1").withColumn("_isl", F.col("position") - F.col("_idle_upto"))
+               .groupBy(*keys, "_isl").agg(F.min("position").alias("s"), F.max("position").alias("e"),
+                                           F.count(F.lit(1)).alias("len"))
+               .filter(F.col("len") >= idle_len))
+    n = thr.select(*keys, "_n")
+    w = Window.partitionBy(*keys).orderBy("s")
+    gaps = islands.select(*keys, "s", "e", F.lag("e").over(w).alias("_pe"), F.lead("s").over(w).alias("_ns"))
+    inner = gaps.select(*keys, F.coalesce(F.col("_pe") + 1, F.lit(0)).alias("start"), F.col("s").alias("end"))
+    tail = gaps.filter(F.col("_ns").isNull()).select(*keys, (F.col("e") + 1).alias("start"))
+    tail = join_on_keys(tail, n, keys).select(*keys, "start", F.col("_n").alias("end"))
+    none = join_on_keys(n, islands.select(*keys).distinct(), keys, "left_anti").select(
+        *keys, F.lit(0).cast("long").alias("start"), F.col("_n").alias("end"))
+    intervals = inner.unionByName(tail).unionByName(none).filter(F.col("end") - F.col("start") > min_len)
+    return intervals, rows.select(*df.columns, "position")
+
+
+def interval_times(intervals: DataFrame, rows: DataFrame, keys: Sequence[str], ts: str = "TimeStamp") -> DataFrame:
+    """Times of each interval's first and last row."""
+    keys = as_list(keys)
+    at = rows.select(*keys, "position", ts)
+    s = join_on_keys(intervals, at.withColumnRenamed("position", "start").withColumnRenamed(ts, "start_time"),
+                     [*keys, "start"])
+    e = at.withColumn("end", F.col("position") + 1).select(*keys, "end", F.col(ts).alias("end_time"))
+    return join_on_keys(s, e, [*keys, "end"]).select(*keys, "start", "end", "start_time", "end_time")
+
+
+def rows_in_intervals(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], chunk: int = 4096) -> DataFrame:
+    """Rows whose position lies in ``[start, end)`` of an interval of their key.
+
+    Intervals are spread over the position chunks they cover, so the range
+    condition runs inside an equi-join on (keys, chunk)."""
+    keys = as_list(keys)
+    iv = intervals.select(*keys, "start", "end", F.explode(F.sequence(
+        F.floor(F.col("start") / F.lit(chunk)), F.floor((F.col("end") - 1) / F.lit(chunk)))).alias("_c"))
+    r = rows.withColumn("_c", F.floor(F.col("position") / F.lit(chunk)))
+    out = join_on_keys(r, iv, [*keys, "_c"])
+    return out.filter((F.col("position") >= F.col("start")) & (F.col("position") < F.col("end"))) \
+              .drop("_c", "end").withColumnRenamed("start", "interval_start")
+
+
+def asof_readings(rows: DataFrame, readings: DataFrame, field_devices: dict, suffix_col: str,
+                  tolerance_seconds: float, ts: str = "TimeStamp") -> DataFrame:
+    """Per row and field, the reading with the largest time in
+    ``[ts - tolerance, ts]`` of the row's device (``<prefix>-<suffix>``).
+
+    Readings are cut into buckets one tolerance wide; a row can only match
+    its own bucket and the one before, so the as-of match is an equi-join on
+    (factory, device, field, bucket) with a range filter, followed by a
+    max-by-time aggregate per row. Every row is kept (fields NULL when
+    nothing matches), repeated rows included.
+    """
+    tol = int(round(tolerance_seconds * 1_000_000))
+    rows = rows.withColumn("_rid", F.monotonically_increasing_id())
+    fields = list(field_devices)
+    t = F.unix_micros(F.col(ts))
+    cand = rows.select("_rid", "factory", ts, suffix_col,
+                       F.explode(F.array(*[F.struct(F.lit(f).alias("_field"), F.lit(p).alias("_prefix"))
+                                           for f, p in field_devices.items()])).alias("_f"),
+                       F.explode(F.array(F.floor(t / F.lit(tol)), F.floor(t / F.lit(tol)) - 1)).alias("_k"))
+    cand = cand.filter(F.col(suffix_col).isNotNull()).select(
+        "_rid", "factory", ts, F.concat(F.col("_f._prefix"), F.lit("-"), F.col(suffix_col)).alias("device"),
+        F.col("_f._field").alias("_field"), "_k")
+    rd = readings.withColumn("_k", F.floor(F.unix_micros("_time") / F.lit(tol)))
+    m = cand.join(rd, ["factory", "device", "_field", "_k"]).filter(
+        (F.col("_time") <= F.col(ts)) & (F.unix_micros("_time") >= F.unix_micros(ts) - F.lit(tol)))
+    best = m.groupBy("_rid").agg(*[
+        F.max(F.when(F.col("_field") == f, F.struct("_time", "_v"))).getField("_v").alias(f) for f in fields])
+    return rows.join(best, "_rid", "left").drop("_rid")

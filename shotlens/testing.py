@@ -31,12 +31,12 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple((k, _norm(x)) for k, x in sorted(v.items()))
     return v
 
 

@@ -215,16 +215,15 @@ def unroll_windows(windows: DataFrame, keys: Sequence[str], window: int, start:
     return elems.groupBy(*keys, "position").agg(F.median("_v").alias("value"), F.count(F.lit(1)).alias("n"))
 
 
-def work_intervals(df: DataFrame, keys: Sequence[str], value: str, q: float = 0.5, idle_len: int = 30,
-                   min_len: int = 50, ts: str = "TimeStamp", order: Sequence[str] = ("idx",)) -> tuple[DataFrame, DataFrame]:
-    """Working intervals ``[start, end)`` between idle spans, and the rows
-    with their positions.
+def idle_spans(df: DataFrame, keys: Sequence[str], value: str, q: float = 0.5, idle_len: int = 30,
+               ts: str = "TimeStamp", order: Sequence[str] = ("idx",)) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Idle spans ``(keys, s, e)`` of a series, the rows with positions, and
+    the row count per key.
 
     A row is idle when ``abs(x)`` is at most the ``q`` quantile of ``abs(x)``
     of its key (NULL is not idle). Idle spans are runs of at least
     ``idle_len`` idle rows, found as islands: consecutive idle rows share
-    ``position - idle rows before``. Intervals longer than ``min_len`` rows
-    are returned.
+    ``position - idle rows up to here``.
     """
     keys = as_list(keys)
     x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
@@ -233,20 +232,35 @@ def work_intervals(df: DataFrame, keys: Sequence[str], value: str, q: float = 0.
     rows = join_on_keys(rows, thr, keys)
     idle = F.coalesce(F.abs("_x") <= F.col("_thr"), F.lit(False))
     rows = running_total(rows.withColumn("_idle", idle.cast("long")), keys, "_idle", "_idle_upto", ts, order)
-    islands = (rows.filter("_idle = 1").withColumn("_isl", F.col("position") - F.col("_idle_upto"))
-               .groupBy(*keys, "_isl").agg(F.min("position").alias("s"), F.max("position").alias("e"),
-                                           F.count(F.lit(1)).alias("len"))
-               .filter(F.col("len") >= idle_len))
-    n = thr.select(*keys, "_n")
+    spans = (rows.filter("_idle = 1").withColumn("_isl", F.col("position") - F.col("_idle_upto"))
+             .groupBy(*keys, "_isl").agg(F.min("position").alias("s"), F.max("position").alias("e"),
+                                         F.count(F.lit(1)).alias("len"))
+             .filter(F.col("len") >= idle_len).drop("_isl"))
+    return spans, rows.select(*df.columns, "position"), thr.select(*keys, "_n")
+
+
+def work_intervals(df: DataFrame, keys: Sequence[str], value: str, q: float = 0.5, idle_len: int = 30,
+                   min_len: int = 50, ts: str = "TimeStamp", order: Sequence[str] = ("idx",)) -> tuple[DataFrame, DataFrame]:
+    """Working intervals ``[start, end)`` between idle spans (see
+    :func:`idle_spans`), before the first and after the last, or the whole
+    series without spans; only those longer than ``min_len`` rows. Returns the
+    intervals and the rows with their positions."""
+    keys = as_list(keys)
+    spans, rows, n = idle_spans(df, keys, value, q, idle_len, ts, order)
+    return intervals_between(spans, n, keys, min_len), rows
+
+
+def intervals_between(spans: DataFrame, n: DataFrame, keys: Sequence[str], min_len: int) -> DataFrame:
+    """Half-open intervals between idle spans, longer than ``min_len`` rows."""
+    keys = as_list(keys)
     w = Window.partitionBy(*keys).orderBy("s")
-    gaps = islands.select(*keys, "s", "e", F.lag("e").over(w).alias("_pe"), F.lead("s").over(w).alias("_ns"))
+    gaps = spans.select(*keys, "s", "e", F.lag("e").over(w).alias("_pe"), F.lead("s").over(w).alias("_ns"))
     inner = gaps.select(*keys, F.coalesce(F.col("_pe") + 1, F.lit(0)).alias("start"), F.col("s").alias("end"))
     tail = gaps.filter(F.col("_ns").isNull()).select(*keys, (F.col("e") + 1).alias("start"))
     tail = join_on_keys(tail, n, keys).select(*keys, "start", F.col("_n").alias("end"))
-    none = join_on_keys(n, islands.select(*keys).distinct(), keys, "left_anti").select(
+    none = join_on_keys(n, spans.select(*keys).distinct(), keys, "left_anti").select(
         *keys, F.lit(0).cast("long").alias("start"), F.col("_n").alias("end"))
-    intervals = inner.unionByName(tail).unionByName(none).filter(F.col("end") - F.col("start") > min_len)
-    return intervals, rows.select(*df.columns, "position")
+    return inner.unionByName(tail).unionByName(none).filter(F.col("end") - F.col("start") > min_len)
 
 
 def interval_times(intervals: DataFrame, rows: DataFrame, keys: Sequence[str], ts: str = "TimeStamp") -> DataFrame:

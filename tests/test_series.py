@@ -10,7 +10,8 @@ from shotlens.plans import series as jobs
 from shotlens.testing import compare
 
 SQL_CHECKED = ["mean_per_timestamp", "regularize_series", "rolling_sequences", "unroll_windows",
-               "work_intervals", "rows_in_work_intervals", "attach_peripherals", "expand_thousands"]
+               "work_intervals", "rows_in_work_intervals", "attach_peripherals", "expand_thousands",
+               "series_csv_roundtrip", "sensor_series_export"]
 
 T0 = dt.datetime(2026, 9, 1, 23, 59, 50)
 
@@ -75,3 +76,17 @@ def test_positions_cross_days(spark):
     df = frame(spark, [1.0] * 10, [i * 30000 for i in range(10)])
     pos = series.with_positions(df, ["factory", "Machine_Name"]).orderBy("idx").collect()
     assert [r.position for r in pos] == list(range(10))
+
+
+def test_bucketed_series_is_filled_and_scaled(spark, sf_dir):
+    out = jobs.bucketed_sensor_series(spark, sf_dir)
+    assert out.filter("scaled < -1 - 1e-12 OR scaled > 1 + 1e-12 OR value IS NULL").count() == 0
+    assert out.filter("filled").count() > 0
+
+
+def test_informative_features_agree_with_work_intervals(spark, sf_dir):
+    got = {(r.factory, r.Machine_Name): r for r in jobs.informative_features(spark, sf_dir)
+           .filter("feature = 'Cycle_Time'").collect()}
+    for r in got.values():
+        assert (r.idle_spans is None) == (r.n_distinct < 40)
+        assert r.informative == bool(r.idle_spans and r.idle_spans >= 1)

@@ -10,8 +10,8 @@ Clusters are connected components of core points linked within ``eps``.
 Core points in one fine cell (side ``eps / sqrt(2)``) are all within
 ``eps`` of each other, so fine cells are the graph's nodes; two fine cells
 are linked when any of their core points are within ``eps``. Components are
-found by iterated minimum-label propagation over that cell graph, with the
-lineage cut by a checkpoint every few rounds.
+found by minimum-label propagation with pointer jumping over that cell graph,
+with the lineage cut by a checkpoint every round.
 """
 
 from __future__ import annotations
@@ -98,20 +98,26 @@ def _cell_links(core: DataFrame, keys: list[str], eps: float) -> DataFrame:
 
 
 def components(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int = 1000) -> DataFrame:
-    """Connected components of a graph per key by minimum-label propagation.
+    """Connected components of a graph per key: minimum-label propagation
+    with pointer jumping (each node also takes its label's label), so long
+    chains converge in a logarithmic number of rounds.
 
     ``nodes`` has (keys, node) and ``edges`` (keys, src, dst), node ids long.
     Returns (keys, node, label) with the smallest node id of the component.
     """
     both = edges.select(*keys, "src", "dst").unionByName(
         edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(*keys, "node", F.col("node").alias("label"))
-    for i in range(max_rounds):
+    both = both.checkpoint(eager=True)
+    labels = nodes.select(*keys, "node", F.col("node").alias("label")).checkpoint(eager=True)
+    for _ in range(max_rounds):
         spread = join_on_keys(both, labels.withColumnRenamed("node", "src"), [*keys, "src"]) \
             .groupBy(*keys, F.col("dst").alias("node")).agg(F.min("label").alias("_in"))
-        new = join_on_keys(labels, spread, [*keys, "node"], "left").select(
+        step = join_on_keys(labels, spread, [*keys, "node"], "left").select(
             *keys, "node", F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"))
-        new = new.checkpoint(eager=True) if i % 4 == 3 else new.persist()
+        hop = step.select(*keys, F.col("node").alias("label"), F.col("label").alias("_up"))
+        new = join_on_keys(step, hop, [*keys, "label"], "left").select(
+            *keys, "node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"))
+        new = new.checkpoint(eager=True)
         changed = join_on_keys(new, labels.withColumnRenamed("label", "_old"), [*keys, "node"]) \
             .filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = new

@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from shotlens.operators.common import as_list, join_on_keys
 
 
-def _blocks(points: DataFrame, keys: list[str], side: float, block: int, cell: str) -> DataFrame:
-    cx = F.floor(F.col("_x") / F.lit(side)).cast("long")
-    cy = F.floor(F.col("_y") / F.lit(side)).cast("long")
+def _blocks(points: DataFrame, keys: list[str], block: int, cell: str) -> DataFrame:
+    cx = F.floor(F.col("_x") / F.col("_eps")).cast("long")
+    cy = F.floor(F.col("_y") / F.col("_eps")).cast("long")
     pts = points.withColumn(f"{cell}x", cx).withColumn(f"{cell}y", cy)
     sizes = pts.groupBy(*keys, f"{cell}x", f"{cell}y").agg(F.count(F.lit(1)).alias("_cn"))
     pts = join_on_keys(pts, sizes, [*keys, f"{cell}x", f"{cell}y"])
@@ -37,9 +37,9 @@ def _blocks(points: DataFrame, keys: list[str], side: float, block: int, cell: s
     return pts.withColumn("_sub", sub)
 
 
-def _pair_counts(a: DataFrame, b: DataFrame, keys: list[str], eps: float, reach: int) -> DataFrame:
-    """Per point of ``a``: how many points of ``b`` lie within ``eps``."""
-    ga = a.groupBy(*keys, "cx", "cy", "_sub").agg(F.collect_list(F.struct("_pid", "_x", "_y")).alias("_a"))
+def _pair_counts(a: DataFrame, b: DataFrame, keys: list[str], reach: int) -> DataFrame:
+    """Per point of ``a``: how many points of ``b`` lie within its key's ``_eps``."""
+    ga = a.groupBy(*keys, "_eps", "cx", "cy", "_sub").agg(F.collect_list(F.struct("_pid", "_x", "_y")).alias("_a"))
     gb = b.groupBy(*keys, "cx", "cy", "_sub").agg(F.collect_list(F.array("_x", "_y")).alias("_b"))
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                      for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)])
@@ -50,12 +50,12 @@ def _pair_counts(a: DataFrame, b: DataFrame, keys: list[str], eps: float, reach:
     pid_type = dict(a.dtypes)["_pid"]
     key_schema = ", ".join(f"`{k}` {t}" for k, t in a.select(*keys).dtypes)
     schema = f"{key_schema}, _pid {pid_type}, _cnt long"
-    e2 = eps * eps
 
     def kernel(batches):
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
+                e2 = float(rec["_eps"]) ** 2
                 pa = np.array([[p["_x"], p["_y"]] for p in rec["_a"]], dtype=np.float64).reshape(-1, 2)
                 pb = np.array([list(p) for p in rec["_b"]], dtype=np.float64).reshape(-1, 2)
                 d2 = ((pa[:, None, :] - pb[None, :, :]) ** 2).sum(axis=2)
@@ -70,9 +70,9 @@ def _pair_counts(a: DataFrame, b: DataFrame, keys: list[str], eps: float, reach:
     return pairs.mapInPandas(kernel, schema).groupBy(*keys, "_pid").agg(F.sum("_cnt").alias("_cnt"))
 
 
-def _cell_links(core: DataFrame, keys: list[str], eps: float) -> DataFrame:
-    """Pairs of fine cells holding core points within ``eps`` of each other."""
-    ga = core.groupBy(*keys, "fx", "fy").agg(F.collect_list(F.array("_x", "_y")).alias("_a"))
+def _cell_links(core: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs of fine cells holding core points within ``_eps`` of each other."""
+    ga = core.groupBy(*keys, "_eps", "fx", "fy").agg(F.collect_list(F.array("_x", "_y")).alias("_a"))
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                      for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) > (0, 0)])
     a = ga.select("*", F.explode(offs).alias("_o")).withColumn("_nx", F.col("fx") + F.col("_o.dx")) \
@@ -81,12 +81,12 @@ def _cell_links(core: DataFrame, keys: list[str], eps: float) -> DataFrame:
     pairs = join_on_keys(a, b, [*keys, "_nx", "_ny"])
     key_schema = ", ".join(f"`{k}` {t}" for k, t in core.select(*keys).dtypes)
     schema = f"{key_schema}, fx long, fy long, _nx long, _ny long"
-    e2 = eps * eps
 
     def kernel(batches):
         for pdf in batches:
             keep = []
             for i, rec in enumerate(pdf.to_dict("records")):
+                e2 = float(rec["_eps"]) ** 2
                 pa = np.array([list(p) for p in rec["_a"]], dtype=np.float64).reshape(-1, 2)
                 pb = np.array([list(p) for p in rec["_b"]], dtype=np.float64).reshape(-1, 2)
                 if (((pa[:, None, :] - pb[None, :, :]) ** 2).sum(axis=2) <= e2).any():
@@ -126,29 +126,34 @@ def components(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds:
     return labels
 
 
-def dbscan(points: DataFrame, keys: Sequence[str], pid: str, x: str, y: str, eps: float, min_samples: int,
+def dbscan(points: DataFrame, keys: Sequence[str], pid: str, x: str, y: str, eps, min_samples,
            block: int = 1024) -> DataFrame:
     """Per point: ``core``, ``noise`` and the key's number of clusters.
 
     A core point has at least ``min_samples`` points (itself included)
     within ``eps``; noise is neither core nor within ``eps`` of a core point.
+    ``eps`` and ``min_samples`` are numbers, or names of columns that are
+    constant within a key (so many settings run as one job).
     """
     from shotlens.session import checkpoint_dir
     keys = as_list(keys)
     checkpoint_dir(points.sparkSession)
-    pts = points.select(*keys, F.col(pid).alias("_pid"), F.col(x).alias("_x"), F.col(y).alias("_y"))
-    cells = _blocks(pts, keys, eps, block, "c")
-    counts = _pair_counts(cells, cells, keys, eps, 1)
-    flagged = join_on_keys(cells, counts, [*keys, "_pid"]).withColumn("core", F.col("_cnt") >= min_samples)
+    eps_col = F.col(eps) if isinstance(eps, str) else F.lit(float(eps))
+    ms_col = F.col(min_samples) if isinstance(min_samples, str) else F.lit(int(min_samples))
+    pts = points.select(*keys, F.col(pid).alias("_pid"), F.col(x).alias("_x"), F.col(y).alias("_y"),
+                        eps_col.cast("double").alias("_eps"), ms_col.alias("_ms"))
+    cells = _blocks(pts, keys, block, "c")
+    counts = _pair_counts(cells, cells, keys, 1)
+    flagged = join_on_keys(cells, counts, [*keys, "_pid"]).withColumn("core", F.col("_cnt") >= F.col("_ms"))
     flagged = flagged.checkpoint(eager=True)
     core = flagged.filter("core")
-    near = _pair_counts(flagged.filter(~F.col("core")), core, keys, eps, 1)
-    side = eps / math.sqrt(2.0)
-    fine = core.withColumn("fx", F.floor(F.col("_x") / F.lit(side)).cast("long")) \
-               .withColumn("fy", F.floor(F.col("_y") / F.lit(side)).cast("long"))
+    near = _pair_counts(flagged.filter(~F.col("core")), core, keys, 1)
+    side = F.col("_eps") / F.lit(math.sqrt(2.0))
+    fine = core.withColumn("fx", F.floor(F.col("_x") / side).cast("long")) \
+               .withColumn("fy", F.floor(F.col("_y") / side).cast("long"))
     node = (F.col("fx") * F.lit(1 << 31) + F.col("fy")).alias("node")
     nodes = fine.select(*keys, node).distinct()
-    links = _cell_links(fine, keys, eps)
+    links = _cell_links(fine, keys)
     edges = links.select(*keys, (F.col("fx") * F.lit(1 << 31) + F.col("fy")).alias("src"),
                          (F.col("_nx") * F.lit(1 << 31) + F.col("_ny")).alias("dst"))
     labels = components(nodes, edges, keys)

@@ -56,3 +56,25 @@ def test_chain_of_cells_is_one_cluster(spark):
     df = spark.createDataFrame(pts, "g string, pid long, x double, y double")
     out = {r.pid: r for r in density.dbscan(df, ["g"], "pid", "x", "y", 0.5, 3).collect()}
     assert out[0].n_clusters == 1 and out[99].noise and not out[5].noise
+
+
+def test_settings_as_columns_match_all_pairs(spark):
+    # Made-up points: a dense blob, a sparse ring and two far points.
+    rng = np.random.default_rng(7)
+    pts = np.vstack([rng.normal(0, 0.4, size=(60, 2)), rng.normal(0, 3, size=(30, 2)), [[20, 20], [-15, 9]]])
+    rows = [(float(e), int(m), i, float(p[0]), float(p[1])) for e in (1.0, 2.0) for m in (2, 5) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "eps double, ms int, pid long, x double, y double")
+    got = density.dbscan(df, ["eps", "ms"], "pid", "x", "y", "eps", "ms").toPandas()
+    for (e, m), g in got.groupby(["eps", "ms"]):
+        core, noise, n = brute(pts, e, m)
+        g = g.sort_values("pid")
+        assert (g.core.to_numpy() == core).all() and (g.noise.to_numpy() == noise).all()
+        assert set(g.n_clusters) == {n}
+
+
+def test_weekly_labels_are_whole_and_binary(spark, sf_dir):
+    out = jobs.label_defects_weekly(spark, sf_dir)
+    pdf = out.toPandas()
+    assert len(pdf) and set(pdf.Class) <= {0, 1}
+    assert not pdf.isna().any().any()
+    assert len(pdf.drop_duplicates()) == len(pdf)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
@@ -16,7 +18,9 @@ from shotlens.session import checkpoint_dir
 BUCKET_TOKENS = 4_000_000  # tokens packed by one task at a time
 CACHED_WORDS = 800_000     # words whose ids a task keeps
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_SPECIAL_CASE = re.compile("[\u0130\u03a3]")  # letters whose lower case depends on the library or the place
+_MARKS_TOGETHER = re.compile(r"(?:[^\w\s]|_)[.,] ")
+_MARKS = "!#$%&*,.:;?|"
 
 
 class WordEncoder:
@@ -48,51 +52,58 @@ class WordEncoder:
             self.known = {"": b""}
         made, plain, odd = [], set(), set()
         for word in words:
-            # A full stop or comma after letters is always a token of its own.
-            stem, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
+            # Marks after letters are always a token's start.
+            stem = word.rstrip(_MARKS)
             if not stem.isalpha():
                 odd.add(word)
                 continue
+            mark = word[len(stem):]
             stem = stem.lower() if self.folds_case and stem.isascii() else stem
             made.append((word, stem, mark))
             plain.add(stem)
             odd.add(mark)
         self._encode([w for w in odd if w not in self.known])
         plain = [w for w in plain if w not in self.known]
-        for i in range(0, len(plain), 1000):  # letters only: one word is one unit of the tokenizer
-            part = plain[i:i + 1000]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.flatnonzero(np.diff(np.asarray(found.word_ids), prepend=-1)).tolist()
-            if len(starts) != len(part):
-                self._encode(part)
-                continue
-            ids, size = self._pack(found.ids), self.dtype.itemsize
-            for word, a, b in zip(part, starts, [*starts[1:], len(found.ids)]):
-                self.known[word] = ids[a * size:b * size]
-        for word, stem, mark in made:
-            self.known[word] = self.known[stem] + self.known[mark]
+        lines = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]  # letters only: one word is one unit of the tokenizer
+        for i in range(0, len(lines), 50):
+            part = lines[i:i + 50]
+            for words_, found in zip(part, self.tokenizer.encode_batch([" ".join(p) for p in part], add_special_tokens=False)):
+                starts = np.flatnonzero(np.diff(np.asarray(found.word_ids), prepend=-1)).tolist()
+                if len(starts) != len(words_):
+                    self._encode(words_)
+                    continue
+                ids, size = self._pack(found.ids), self.dtype.itemsize
+                self.known.update((w, ids[a * size:b * size]) for w, a, b in zip(words_, starts, [*starts[1:], len(found.ids)]))
+        self.known.update([(word, self.known[stem] + self.known[mark]) for word, stem, mark in made])
+
+    def _words(self, text: str) -> list[str]:
+        """Pieces between spaces. Where that can't change the ids, case is folded and marks after words stand alone,
+        so that fewer distinct pieces have to be encoded."""
+        text = text.replace("\n", " ")
+        if self.folds_case and "<|" not in text and not _SPECIAL_CASE.search(text) and unicodedata.is_normalized("NFC", text):
+            text = text.lower()
+            if not _MARKS_TOGETHER.search(text):
+                text = text.replace(". ", " . ").replace(", ", " , ")
+        return text.split(" ")
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``dtype``; NULL is empty."""
         texts = [t or "" for t in texts]
         if not self.by_word:
             return [self._pack(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        out = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if new := set(words).difference(self.known):
-                self._learn(set(words) if len(self.known) + 2 * len(new) > CACHED_WORDS else new)
-            out.append(b"".join(map(self.known.__getitem__, words)))
+        out, held, size = [], [], 0
+        for i, text in enumerate(texts, 1):
+            held.append(self._words(text))
+            size += len(text)
+            if size > 4_000_000 or i == len(texts):
+                words = set().union(*held)
+                new = words.difference(self.known)
+                self._learn(words if len(self.known) + 2 * len(new) > CACHED_WORDS else new)
+                out += [b"".join(map(self.known.__getitem__, h)) for h in held]
+                held, size = [], 0
         return out
 
 
-def encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, one for each process."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
-
-
 def fill_windows(source: Sequence[int], size: Sequence[int], share: np.ndarray, owed: np.ndarray, window: int = 4096,
                  least: int = 256) -> list[tuple[int, int, int, int, int]]:
     """Deal documents into windows: ``(document, start, length, window, offset)`` of each piece.
@@ -147,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     id_type = docs.schema[id_col].dataType
 
     def encode(batches):
-        words = encoder(tokenizer)
+        words = WordEncoder(tokenizer)
         end = words._pack([end_id])
         for pdf in batches:
             pdf["ids"] = [ids + end for ids in words.encode(pdf.pop("text"))]

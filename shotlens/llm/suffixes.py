@@ -16,7 +16,7 @@ from shotlens.session import checkpoint_dir
 GRAM = 32            # bytes hashed at an anchor
 LAG = 16             # longest period of a repetition that anchors skip
 RUN_BYTES = 32 << 20  # text held by a task before it writes its sorted runs
-CROWD = 100_000      # occurrences of a gram beyond which its windows are compared by hash
+CROWD = 1_000_000      # occurrences of a gram beyond which its windows are compared by hash
 
 _LOW = np.uint64(0xFFFFFFFF)
 

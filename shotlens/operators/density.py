@@ -122,8 +122,8 @@ def components(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds:
             .filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def dbscan(points: DataFrame, keys: Sequence[str], pid: str, x: str, y: str, eps, min_samples,

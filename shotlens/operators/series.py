@@ -165,6 +165,7 @@ def rolling_sequences(df: DataFrame, keys: Sequence[str], value: str, window: in
     """
     keys = as_list(keys)
     span = window + target
+    chunk = max(chunk, span)  # a window reaches into the next chunk at most
     rows = df.withColumn("_x", F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double")))
     rows = with_positions(rows, keys, ts, order)
     c = F.floor(F.col("position") / F.lit(chunk)).cast("long")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from shotlens.functions import nan_to_null
 from shotlens.operators.cleaning import first_per_key
@@ -43,19 +43,36 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     if not path_exists(spark, path):
         return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return with_text_partitions(lambda reader: reader.parquet(path), spark)
+
+
+def with_text_partitions(read, spark: SparkSession, columns: Sequence[str] = ("factory", "machine_slot")) -> DataFrame:
+    """Read partitioned files with names as text. Left to itself, Spark takes a factory called 007 for the number 7.
+
+    ``read`` opens the files with the reader it is given."""
+    found = read(spark.read)
+    if not any(t != "string" for c, t in found.dtypes if c in columns):
+        return found
+    fields = [T.StructField(f.name, T.StringType()) if f.name in columns else f for f in found.schema.fields]
+    return read(spark.read.schema(T.StructType(fields)))
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def new_rows(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[str],
              order: Sequence[str] = ()) -> DataFrame:
     """The rows an idempotent insert would add: first row per key in the batch,
@@ -140,7 +157,7 @@ def write_series_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ("f
 def read_series_csv(spark: SparkSession, path: str, time_col: str | None = None) -> DataFrame:
     """Read series CSV back; the time column defaults to the first column whose
     values are not all numbers. Other columns become doubles."""
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    raw = with_text_partitions(lambda reader: reader.option("header", True).option("encoding", "UTF-8").csv(path), spark)
     for c in raw.columns:
         if c.startswith(BOM):
             raw = raw.withColumnRenamed(c, c[len(BOM):])

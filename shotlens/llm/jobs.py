@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotlens.llm import decontaminate, lines, packing, privacy, quality, simhash, suffixes, toxicity, urls
-from shotlens.llm.text import whole_text
 from shotlens.sources.tables import read_table
 
 # Host, path and verdict of the site list: most of .com is open, some language sections are closed.

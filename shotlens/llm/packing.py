@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shotlens.session import checkpoint_dir
+from shotlens.llm.text import prepare
 
 BUCKET_TOKENS = 4_000_000  # tokens packed by one task at a time
-CACHED_WORDS = 800_000     # words whose ids a task keeps
+CACHED_WORDS = 300_000     # words whose ids a task keeps
 
 _SPECIAL_CASE = re.compile("[\u0130\u03a3]")  # letters whose lower case depends on the library or the place
 _MARKS_TOGETHER = re.compile(r"(?:[^\w\s]|_)[.,] ")
@@ -154,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     exactly one piece. NULL and empty texts are their ``end_id``; a NULL source is a source. Repeated rows are packed
     each. Sequences shorter than ``window`` have a power of two as length.
     """
-    checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     id_type = docs.schema[id_col].dataType
 
     def encode(batches):

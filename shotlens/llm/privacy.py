@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shotlens.llm.text import as_row, content_key, others, whole_text
+from shotlens.llm.text import as_row, content_key, others, prepare, whole_text
 
 # The formats of the protected values. Matches of a kind are taken from the left and never overlap.
 PATTERNS = {
@@ -118,6 +118,8 @@ def find_private(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3, wi
     Returns the columns of ``docs`` without the text, with ``text_key`` and ``private_spans`` ordered by kind, then
     start; offsets count code points, ends are exclusive. NULL and empty texts have none. Rows are kept as they are.
     """
+    prepare(docs.sparkSession)
+
     @F.pandas_udf(SPANS)
     def values(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in find_values(t)] for t in texts], dtype=object)

@@ -7,8 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotlens.llm.text import as_row, blocks, others
-from shotlens.session import checkpoint_dir
+from shotlens.llm.text import as_row, blocks, others, prepare
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -94,7 +93,7 @@ def rate_quality(docs: DataFrame, labels: DataFrame, max_labels: int = 20000, id
     ``quality`` (both) and ``keep`` (``quality`` >= 0.5). NULL hosts and paths are sites of their own; NULL texts are
     empty. Repeated rows are kept. Without labels of both kinds every text is as likely good as bad.
     """
-    checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
               .groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_labels).toPandas())
 

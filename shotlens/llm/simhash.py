@@ -10,8 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shotlens.llm.text import prepare
 from shotlens.operators.density import components
-from shotlens.session import checkpoint_dir
 
 SAMPLE = 1 << 16  # fingerprints that shape the trees, on the driver
 LEAF = 1024       # fingerprints aimed at in a leaf
@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
     without id takes part, but can't name a group; a group of such rows alone has a NULL name.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
+    prepare(spark)
     prints = fingerprint(docs, shingle, id_col, text_col).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
     links = near_links(distinct, max_distance).distinct().checkpoint()

@@ -10,8 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shotlens.llm.text import Block, as_row, blocks, mix, others, whole_text
-from shotlens.session import checkpoint_dir
+from shotlens.llm.text import Block, as_row, blocks, mix, others, prepare, whole_text
 
 GRAM = 32            # bytes hashed at an anchor
 LAG = 16             # longest period of a repetition that anchors skip
@@ -271,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", c
     are sorted and front-coded in each task, exchanged, and merged by loser trees; the merged order with its common
     prefixes tells which windows are repeated.
     """
-    checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     text = whole_text(text_col)
     kept = others(docs, text_col, "n_bytes", "n_removed", "n_spans", "kept")
     rows = docs.select(as_row(kept).alias("row"), F.xxhash64(text).alias("a"), F.hash(text).alias("b"), text.alias("text"))

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shotlens.session import checkpoint_dir
+
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -16,6 +20,17 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for text operators: a working folder, and batches of 8 MB for Python.
+
+    A task holds a batch several times over, as Arrow buffers, strings and results. A size that the session has set
+    itself is left alone.
+    """
+    checkpoint_dir(spark)
+    if BATCH_SIZE not in spark.conf.getAll:
+        spark.conf.set(BATCH_SIZE, "8m")
+
+
 def whole_text(col: str = "text") -> Column:
     """The text column with NULL read as the empty text."""
     return F.coalesce(F.col(col), F.lit(""))

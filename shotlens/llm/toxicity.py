@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotlens.llm.text import blocks
+from shotlens.llm.text import blocks, prepare
 
 BUCKETS = 1 << 18
 STEMS = (4, 5, 6, 7)  # bytes of a word's start that count as a feature beside the word itself
@@ -92,6 +92,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, ma
     class prior is the toxic share of all rows in ``labels``. Only features that toxic documents have clearly more
     often are kept. NULL labels and ids are left out. Without toxic examples every text scores 0.
     """
+    prepare(docs.sparkSession)
     pick = lambda ids, n: ids.dropna().distinct().orderBy(F.xxhash64("id"), "id").limit(n)
     prior = labels.agg(F.avg(F.col(label_col).cast("double"))).first()[0] or 0.0
     toxic = pick(labels.filter(F.col(label_col) == 1).select(F.col(id_col).alias("id")), max_toxic)

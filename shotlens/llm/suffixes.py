@@ -189,8 +189,10 @@ def repeated_spans(rows: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     placed = rows.select("a", "b", "text").mapInPandas(place, "gram long, a long, b int, place long").checkpoint()
     where = F.struct("a", "b", F.shiftright("place", 24))
     grams = (placed.groupBy("gram").agg(F.min(where).alias("x"), F.max(where).alias("y"), F.count("*").alias("n")).filter("x != y")
-             .select("gram", F.when(F.col("n") > crowd, -1).otherwise(F.pmod("gram", F.lit(n))).cast("int").alias("bucket")))
-    wanted = placed.join(grams, "gram").groupBy("a", "b").agg(F.collect_set(F.struct("place", "bucket")).alias("wanted"))
+             .select(F.bitwise_not("gram").alias("other"), F.when(F.col("n") > crowd, -1).otherwise(F.pmod("gram", F.lit(n))).cast("int").alias("bucket")))
+    # The complement hides that the grams are dealt out by gram already: the join then has exchanges of its own, and Spark
+    # splits the partition of a gram that very many texts have.
+    wanted = placed.join(grams, F.bitwise_not(placed["gram"]) == grams["other"]).groupBy("a", "b").agg(F.collect_set(F.struct("place", "bucket")).alias("wanted"))
 
     def runs(batches):
         held: dict[int, list] = {}

@@ -135,3 +135,14 @@ def test_one_class_training_share_and_stored_model(spark, sf_dir, tmp_path):
              .agg(F.avg(F.col("Anomaly").cast("double")).alias("s")).collect()}
     for k, r in fitted.items():
         assert share[k] == pytest.approx(r.train_outlier_share, abs=1e-12)
+
+
+@pytest.mark.parametrize("job", ["score_one_class_daily", "score_autoencoder_daily", "score_distilled_daily"])
+def test_models_too_large_to_broadcast_score_alike(spark, sf_dir, monkeypatch, job):
+    from shotlens.operators import detectors
+    from shotlens.testing import same_rows
+    want = getattr(jobs, job)(spark, sf_dir).collect()
+    monkeypatch.setattr(detectors, "MAX_BROADCAST_PARAMS", 0)
+    monkeypatch.setattr(detectors, "BLOCK_ROWS", 50)
+    ok, why = same_rows(getattr(jobs, job)(spark, sf_dir).collect(), want)
+    assert want and ok, why

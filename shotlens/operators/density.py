@@ -3,8 +3,9 @@
 Points live in grid cells one ``eps`` wide, so every neighbour of a point is
 in its own or one of the eight surrounding cells. Cells are cut into blocks
 of at most ``block`` points; each (block, neighbouring block) pair is one
-NumPy distance computation that returns per-point counts, so the work is
-spread over tasks and no point pairs are ever written out.
+NumPy distance computation that returns one number per point, so the work is
+spread over tasks and no point pairs are ever written out. Whether a point is
+core or noise follows from two such numbers for every ``min_samples`` at once.
 
 Clusters are connected components of core points linked within ``eps``.
 Core points in one fine cell (side ``eps / sqrt(2)``) are all within
@@ -37,64 +38,62 @@ def _blocks(points: DataFrame, keys: list[str], block: int, cell: str) -> DataFr
     return pts.withColumn("_sub", sub)
 
 
-def _pair_counts(a: DataFrame, b: DataFrame, keys: list[str], reach: int) -> DataFrame:
-    """Per point of ``a``: how many points of ``b`` lie within its key's ``_eps``."""
-    ga = a.groupBy(*keys, "_eps", "cx", "cy", "_sub").agg(F.collect_list(F.struct("_pid", "_x", "_y")).alias("_a"))
-    gb = b.groupBy(*keys, "cx", "cy", "_sub").agg(F.collect_list(F.array("_x", "_y")).alias("_b"))
-    offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                     for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)])
-    ga = ga.select("*", F.explode(offs).alias("_o")).withColumn("_nx", F.col("cx") + F.col("_o.dx")) \
-           .withColumn("_ny", F.col("cy") + F.col("_o.dy")).drop("_o")
-    gb = gb.withColumnRenamed("cx", "_nx").withColumnRenamed("cy", "_ny").withColumnRenamed("_sub", "_bsub")
+def _near_points(cells: DataFrame, keys: list[str], value: str | None = None) -> DataFrame:
+    """Per point, over the points within its key's ``_eps`` (itself included): how many there are, or the largest
+    ``value`` among them. The result is in ``_near``."""
+    weight = F.lit(1.0) if value is None else F.col(value).cast("double")
+    ga = cells.groupBy(*keys, "_eps", "cx", "cy", "_sub").agg(F.collect_list(F.struct("_pid", "_x", "_y")).alias("_a"))
+    gb = cells.groupBy(*keys, F.col("cx").alias("_nx"), F.col("cy").alias("_ny"), F.col("_sub").alias("_bsub")).agg(
+        F.collect_list("_x").alias("_bx"), F.collect_list("_y").alias("_by"), F.collect_list(weight).alias("_bw"))
+    offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    ga = ga.select(*keys, "_eps", F.col("_a._pid").alias("_ids"), F.col("_a._x").alias("_ax"), F.col("_a._y").alias("_ay"),
+                   "cx", "cy", F.explode(offs).alias("_o"))
+    ga = ga.withColumn("_nx", F.col("cx") + F.col("_o.dx")).withColumn("_ny", F.col("cy") + F.col("_o.dy")).drop("_o", "cx", "cy")
     pairs = join_on_keys(ga, gb, [*keys, "_nx", "_ny"])
-    pid_type = dict(a.dtypes)["_pid"]
-    key_schema = ", ".join(f"`{k}` {t}" for k, t in a.select(*keys).dtypes)
-    schema = f"{key_schema}, _pid {pid_type}, _cnt long"
+    pid_type = dict(cells.dtypes)["_pid"]
+    key_schema = "".join(f"`{k}` {t}, " for k, t in cells.select(*keys).dtypes)
 
     def kernel(batches):
         for pdf in batches:
-            out = []
+            found = []
             for rec in pdf.to_dict("records"):
-                e2 = float(rec["_eps"]) ** 2
-                pa = np.array([[p["_x"], p["_y"]] for p in rec["_a"]], dtype=np.float64).reshape(-1, 2)
-                pb = np.array([list(p) for p in rec["_b"]], dtype=np.float64).reshape(-1, 2)
-                d2 = ((pa[:, None, :] - pb[None, :, :]) ** 2).sum(axis=2)
-                cnt = (d2 <= e2).sum(axis=1)
-                frame = pd.DataFrame({"_pid": [p["_pid"] for p in rec["_a"]], "_cnt": cnt.astype(np.int64)})
-                for k in keys:
-                    frame[k] = rec[k]
-                out.append(frame)
-            if out:
-                yield pd.concat(out, ignore_index=True)[[*keys, "_pid", "_cnt"]]
-
-    return pairs.mapInPandas(kernel, schema).groupBy(*keys, "_pid").agg(F.sum("_cnt").alias("_cnt"))
-
-
-def _cell_links(core: DataFrame, keys: list[str]) -> DataFrame:
-    """Pairs of fine cells holding core points within ``_eps`` of each other."""
-    ga = core.groupBy(*keys, "_eps", "fx", "fy").agg(F.collect_list(F.array("_x", "_y")).alias("_a"))
+                within = _within(rec)
+                found.append(within.sum(axis=1) if value is None else np.where(within, np.asarray(rec["_bw"]), 0.0).max(axis=1))
+            if found:
+                out = pdf[keys].iloc[np.repeat(np.arange(len(pdf)), [len(f) for f in found])]
+                yield out.assign(_pid=np.concatenate(pdf["_ids"].tolist()), _near=np.concatenate(found).astype(np.int64))
+
+    partial = pairs.mapInPandas(kernel, f"{key_schema}_pid {pid_type}, _near long")
+    return partial.groupBy(*keys, "_pid").agg((F.sum if value is None else F.max)("_near").alias("_near"))
+
+
+def _within(rec: dict) -> np.ndarray:
+    """Which points of the first block lie within ``_eps`` of which of the second."""
+    dx = np.subtract.outer(np.asarray(rec["_ax"], dtype=np.float64), np.asarray(rec["_bx"], dtype=np.float64))
+    dy = np.subtract.outer(np.asarray(rec["_ay"], dtype=np.float64), np.asarray(rec["_by"], dtype=np.float64))
+    return dx * dx + dy * dy <= float(rec["_eps"]) ** 2
+
+
+def _cell_links(core: DataFrame, keys: list[str], block: int) -> DataFrame:
+    """Pairs of fine cells holding core points within ``_eps`` of each other. Cells meet in blocks of points."""
+    cell = [*keys, "fx", "fy"]
+    sizes = core.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).alias("_parts"))
+    dealt = join_on_keys(core, sizes, cell).withColumn("_part", F.pmod(F.xxhash64("_pid"), F.col("_parts")))
+    b = dealt.groupBy(*cell, "_eps", "_part").agg(F.collect_list(F.struct("_x", "_y")).alias("_p"))
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                      for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) > (0, 0)])
-    a = ga.select("*", F.explode(offs).alias("_o")).withColumn("_nx", F.col("fx") + F.col("_o.dx")) \
-          .withColumn("_ny", F.col("fy") + F.col("_o.dy")).drop("_o")
-    b = ga.select(*keys, F.col("fx").alias("_nx"), F.col("fy").alias("_ny"), F.col("_a").alias("_b"))
+    a = b.select(*cell, "_eps", F.col("_p._x").alias("_ax"), F.col("_p._y").alias("_ay"), F.explode(offs).alias("_o"))
+    a = a.withColumn("_nx", F.col("fx") + F.col("_o.dx")).withColumn("_ny", F.col("fy") + F.col("_o.dy")).drop("_o")
+    b = b.select(*keys, F.col("fx").alias("_nx"), F.col("fy").alias("_ny"), F.col("_p._x").alias("_bx"), F.col("_p._y").alias("_by"))
     pairs = join_on_keys(a, b, [*keys, "_nx", "_ny"])
-    key_schema = ", ".join(f"`{k}` {t}" for k, t in core.select(*keys).dtypes)
-    schema = f"{key_schema}, fx long, fy long, _nx long, _ny long"
+    key_schema = "".join(f"`{k}` {t}, " for k, t in core.select(*keys).dtypes)
 
     def kernel(batches):
         for pdf in batches:
-            keep = []
-            for i, rec in enumerate(pdf.to_dict("records")):
-                e2 = float(rec["_eps"]) ** 2
-                pa = np.array([list(p) for p in rec["_a"]], dtype=np.float64).reshape(-1, 2)
-                pb = np.array([list(p) for p in rec["_b"]], dtype=np.float64).reshape(-1, 2)
-                if (((pa[:, None, :] - pb[None, :, :]) ** 2).sum(axis=2) <= e2).any():
-                    keep.append(i)
-            if keep:
-                yield pdf.iloc[keep][[*keys, "fx", "fy", "_nx", "_ny"]]
+            keep = [bool(_within(rec).any()) for rec in pdf.to_dict("records")]
+            yield pdf.loc[keep, [*keys, "fx", "fy", "_nx", "_ny"]]
 
-    return pairs.mapInPandas(kernel, schema)
+    return pairs.mapInPandas(kernel, f"{key_schema}fx long, fy long, _nx long, _ny long").distinct()
 
 
 def components(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int = 1000) -> DataFrame:
@@ -126,42 +125,48 @@ def components(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds:
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
-def dbscan(points: DataFrame, keys: Sequence[str], pid: str, x: str, y: str, eps, min_samples,
-           block: int = 1024) -> DataFrame:
-    """Per point: ``core``, ``noise`` and the key's number of clusters.
+def neighbourhoods(points: DataFrame, keys: Sequence[str], pid: str, x: str, y: str, eps, block: int = 1024) -> DataFrame:
+    """Per point: ``_cnt``, the points within ``eps`` of it (itself included), and ``_reach``, the largest ``_cnt``
+    among those points.
 
-    A core point has at least ``min_samples`` points (itself included)
-    within ``eps``; noise is neither core nor within ``eps`` of a core point.
-    ``eps`` and ``min_samples`` are numbers, or names of columns that are
-    constant within a key (so many settings run as one job).
+    With these, a point is core for a ``min_samples`` of at most ``_cnt`` and noise for one above ``_reach``.
     """
     from shotlens.session import checkpoint_dir
     keys = as_list(keys)
     checkpoint_dir(points.sparkSession)
     eps_col = F.col(eps) if isinstance(eps, str) else F.lit(float(eps))
-    ms_col = F.col(min_samples) if isinstance(min_samples, str) else F.lit(int(min_samples))
     pts = points.select(*keys, F.col(pid).alias("_pid"), F.col(x).alias("_x"), F.col(y).alias("_y"),
-                        eps_col.cast("double").alias("_eps"), ms_col.alias("_ms"))
-    cells = _blocks(pts, keys, block, "c")
-    counts = _pair_counts(cells, cells, keys, 1)
-    flagged = join_on_keys(cells, counts, [*keys, "_pid"]).withColumn("core", F.col("_cnt") >= F.col("_ms"))
-    flagged = flagged.checkpoint(eager=True)
-    core = flagged.filter("core")
-    near = _pair_counts(flagged.filter(~F.col("core")), core, keys, 1)
+                        eps_col.cast("double").alias("_eps")).checkpoint()
+    cells = _blocks(pts, keys, block, "c").checkpoint()
+    counted = join_on_keys(cells, _near_points(cells, keys), [*keys, "_pid"]).withColumnRenamed("_near", "_cnt").checkpoint()
+    reach = _near_points(counted, keys, "_cnt").withColumnRenamed("_near", "_reach")
+    return join_on_keys(counted, reach, [*keys, "_pid"]).select(*keys, "_pid", "_x", "_y", "_eps", "_cnt", "_reach").checkpoint()
+
+
+def cluster_counts(core: DataFrame, keys: Sequence[str], block: int = 1024) -> DataFrame:
+    """The number of clusters that the core points of each key form, for keys that have any."""
+    keys = as_list(keys)
     side = F.col("_eps") / F.lit(math.sqrt(2.0))
     fine = core.withColumn("fx", F.floor(F.col("_x") / side).cast("long")) \
-               .withColumn("fy", F.floor(F.col("_y") / side).cast("long"))
-    node = (F.col("fx") * F.lit(1 << 31) + F.col("fy")).alias("node")
-    nodes = fine.select(*keys, node).distinct()
-    links = _cell_links(fine, keys)
-    edges = links.select(*keys, (F.col("fx") * F.lit(1 << 31) + F.col("fy")).alias("src"),
-                         (F.col("_nx") * F.lit(1 << 31) + F.col("_ny")).alias("dst"))
-    labels = components(nodes, edges, keys)
-    n_clusters = labels.groupBy(*keys).agg(F.count_distinct("label").cast("int").alias("n_clusters"))
-    out = join_on_keys(flagged, near.withColumnRenamed("_cnt", "_near"), [*keys, "_pid"], "left")
-    out = out.withColumn("noise", ~F.col("core") & (F.coalesce(F.col("_near"), F.lit(0)) == 0))
-    groups = points.select(*keys).distinct()
-    n_clusters = join_on_keys(groups, n_clusters, keys, "left").select(
-        *keys, F.coalesce(F.col("n_clusters"), F.lit(0)).alias("n_clusters"))
-    out = join_on_keys(out, n_clusters, keys)
-    return out.select(*keys, F.col("_pid").alias(pid), "core", "noise", "n_clusters")
+               .withColumn("fy", F.floor(F.col("_y") / side).cast("long")).checkpoint()
+    number = lambda a, b: F.col(a) * F.lit(1 << 31) + F.col(b)
+    nodes = fine.select(*keys, number("fx", "fy").alias("node")).distinct()
+    edges = _cell_links(fine, keys, block).select(*keys, number("fx", "fy").alias("src"), number("_nx", "_ny").alias("dst"))
+    return components(nodes, edges, keys).groupBy(*keys).agg(F.count_distinct("label").cast("int").alias("n_clusters"))
+
+
+def dbscan(points: DataFrame, keys: Sequence[str], pid: str, x: str, y: str, eps, min_samples: int,
+           block: int = 1024) -> DataFrame:
+    """Per point: ``core``, ``noise`` and the key's number of clusters.
+
+    A core point has at least ``min_samples`` points (itself included)
+    within ``eps``; noise is neither core nor within ``eps`` of a core point.
+    ``eps`` is a number, or the name of a column that is constant within a key.
+    """
+    keys = as_list(keys)
+    near = neighbourhoods(points, keys, pid, x, y, eps, block)
+    core = F.col("_cnt") >= F.lit(int(min_samples))
+    clusters = cluster_counts(near.filter(core), keys, block)
+    return join_on_keys(near, clusters, keys, "left").select(
+        *keys, F.col("_pid").alias(pid), core.alias("core"), (F.col("_reach") < F.lit(int(min_samples))).alias("noise"),
+        F.coalesce("n_clusters", F.lit(0)).alias("n_clusters"))

@@ -58,18 +58,37 @@ def test_chain_of_cells_is_one_cluster(spark):
     assert out[0].n_clusters == 1 and out[99].noise and not out[5].noise
 
 
-def test_settings_as_columns_match_all_pairs(spark):
-    # Made-up points: a dense blob, a sparse ring and two far points.
+def test_eps_as_column_matches_all_pairs(spark):
+    # Made-up points: a dense blob, a sparse ring and two far points. Blocks of 16 points split every dense cell.
     rng = np.random.default_rng(7)
     pts = np.vstack([rng.normal(0, 0.4, size=(60, 2)), rng.normal(0, 3, size=(30, 2)), [[20, 20], [-15, 9]]])
-    rows = [(float(e), int(m), i, float(p[0]), float(p[1])) for e in (1.0, 2.0) for m in (2, 5) for i, p in enumerate(pts)]
-    df = spark.createDataFrame(rows, "eps double, ms int, pid long, x double, y double")
-    got = density.dbscan(df, ["eps", "ms"], "pid", "x", "y", "eps", "ms").toPandas()
-    for (e, m), g in got.groupby(["eps", "ms"]):
-        core, noise, n = brute(pts, e, m)
-        g = g.sort_values("pid")
-        assert (g.core.to_numpy() == core).all() and (g.noise.to_numpy() == noise).all()
-        assert set(g.n_clusters) == {n}
+    df = spark.createDataFrame([(float(e), i, float(p[0]), float(p[1])) for e in (1.0, 2.0) for i, p in enumerate(pts)],
+                               "eps double, pid long, x double, y double")
+    for m in (2, 5):
+        got = density.dbscan(df, ["eps"], "pid", "x", "y", "eps", m, block=16).toPandas()
+        for e, g in got.groupby("eps"):
+            core, noise, n = brute(pts, e, m)
+            g = g.sort_values("pid")
+            assert (g.core.to_numpy() == core).all() and (g.noise.to_numpy() == noise).all()
+            assert set(g.n_clusters) == {n}
+
+
+def test_chosen_density_setting_matches_direct_search(spark):
+    # Made-up runs: one blob with strays, two blobs that no setting joins early, and one point only.
+    rng = np.random.default_rng(3)
+    runs = {"a": np.vstack([rng.normal(0, 1, size=(50, 2)), [[9, 9], [-7, 2], [4, -6]]]),
+            "b": np.vstack([rng.normal(0, 0.5, size=(25, 2)), rng.normal(6, 0.5, size=(25, 2)), [[30, 0]]]),
+            "c": np.zeros((1, 2))}
+    df = spark.createDataFrame([(k, i, float(x), float(y)) for k, p in runs.items() for i, (x, y) in enumerate(p)],
+                               "run string, _rid long, x double, y double")
+    want = set()
+    for k, p in runs.items():
+        tried = [(-noise.sum(), e, m, noise) for e in range(1, 10) for m in range(1, 10)
+                 for _, noise, n in [brute(p, e, m)] if n == 1 and noise.any()]
+        if tried:
+            want |= {(k, int(i)) for i in np.flatnonzero(min(tried, key=lambda t: t[:3])[3])}
+    assert want
+    assert {(r.run, r._rid) for r in jobs.densest_noise(df, ["run"]).collect()} == want
 
 
 def test_weekly_labels_are_whole_and_binary(spark, sf_dir):

@@ -37,12 +37,11 @@ def spread_lines(docs: DataFrame, min_sites: int = 10, text_col: str = "text", s
     return far.unionByName(exact)
 
 
-def remove_spread_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, text_col: str = "text",
-                        site_col: str = "source") -> DataFrame:
+def remove_spread_lines(docs: DataFrame, min_sites: int = 10, text_col: str = "text", site_col: str = "source") -> DataFrame:
     """Take the lines found by :func:`spread_lines` out of every text.
 
-    Lines are compared without surrounding spaces. A text in which more than ``max_share`` of the lines are spread is
-    a copy of a whole document, not a page with boilerplate: it stays as it is, for near-duplicate removal to judge.
+    Lines are compared without surrounding spaces. A text that has no other lines than spread and blank ones would end
+    up empty, as the copies of a whole document do: it stays as it is, for near-duplicate removal to judge.
     NULL texts become empty. Rows are never dropped. Adds ``n_lines`` and ``n_removed``; a blank line counts as a line
     and is never removed.
     """
@@ -59,6 +58,6 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10, max_share: float =
     joined = rows.join(hits.hint("shuffle_hash"), "text_key", "left")
     n_lines, n_hits = F.size(_lines(F.col("body"))), F.coalesce(F.size("line_hits"), F.lit(0))
     clean = F.array_join(F.filter(_lines(F.col("body")), lambda line, i: ~F.array_contains("line_hits", i)), "\n")
-    cut = (n_hits > 0) & (n_hits <= max_share * n_lines)
+    cut = (n_hits > 0) & (n_hits < F.size(F.filter(_lines(F.col("body")), lambda line: F.trim(line) != "")))
     return joined.select(*[F.col("row")[c].alias(c) for c in kept], F.when(cut, clean).otherwise(F.col("body")).alias(text_col),
                          n_lines.cast("long").alias("n_lines"), F.when(cut, n_hits).otherwise(0).cast("long").alias("n_removed"))

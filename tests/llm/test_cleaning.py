@@ -24,6 +24,14 @@ def test_lines_on_many_sites_go(documents, odd_rows):
     assert by_id[1].text == "" and by_id[5].text == odd_rows[6][1]
 
 
+def test_lines_go_from_short_pages_too(documents):
+    frame = ["Home", "Contact", "", "Terms of use", "All rights reserved"]
+    own = [" ".join(prose(i).split()) for i in range(20)]
+    rows = [(i, "\n".join([*frame[:3], text, *frame[3:]]), f"s{i}") for i, text in enumerate(own)] + [(50, "\n".join(frame), "s1")]
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in lines.remove_spread_lines(documents(rows)).collect()}
+    assert got == {i: ("\n" + text, 6, 4) for i, text in enumerate(own)} | {50: ("\n".join(frame), 5, 0)}
+
+
 def test_spread_near_the_threshold_is_exact(documents):
     rows = [(1000 * n + i, f"{prose(1000 * n + i)}\nline of {n}", f"s{i}") for n in range(38, 43) for i in range(n)]
     got = lines.remove_spread_lines(documents(rows), min_sites=40).filter("n_removed > 0").collect()

@@ -102,10 +102,10 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3,
               .select(F.struct("a", "b").alias("text_key"), "value", F.lower("term").alias("term"), "start", "end").distinct())
     pairs = beside.groupBy("value", "term").agg(F.count_distinct("text_key").alias("both")).filter(F.col("both") >= min_texts)
     values = beside.groupBy("value").agg(F.count_distinct("text_key").alias("n_value"))
-    # Words are counted by hash, per text once, and summed up in each task before anything is exchanged.
-    counts = (texts.select(F.explode(F.array_distinct(F.transform(F.split(F.lower("text"), _BREAK), lambda w: F.xxhash64(w)))).alias("term_key"))
+    # Words are counted by hash, once per distinct text, and summed up in each task before anything is exchanged.
+    counts = (texts.dropDuplicates(["text_key"]).select(F.explode(F.array_distinct(F.transform(F.split(F.lower("text"), _BREAK), lambda w: F.xxhash64(w)))).alias("term_key"))
               .groupBy("term_key").agg(F.count("*").alias("n_term")))
-    n = texts.count()
+    n = texts.select("text_key").distinct().count()
     told = F.log(n * F.col("both") / (F.col("n_value") * F.col("n_term"))) / F.log(F.lit(max(n, 2)) / F.col("n_value"))
     telling = (pairs.join(values, "value").withColumn("term_key", F.xxhash64("term")).join(counts, "term_key")
                .filter(F.col("n_value") < n).filter(told >= threshold).select("value", "term"))

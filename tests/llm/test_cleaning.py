@@ -80,6 +80,20 @@ def test_words_that_reveal_a_value_are_found(documents, odd_rows):
     assert privacy.find_private(docs.limit(0)).count() == 0
 
 
+def terms_of(found, rows):
+    """The revealing words found in each document."""
+    text = dict(rows)
+    return {r.doc_id: {text[r.doc_id][s.start:s.end] for s in r.private_spans if s.kind == privacy.TERM} for r in found.collect()}
+
+
+def test_copies_dont_change_what_a_word_tells(documents):
+    # Names and addresses made up for the test.
+    rows = [(100 * i + k, f"{prose(i)} zebediah writes from zeb@mail.example.com") for i in range(1, 4) for k in range(40)]
+    rows += [(1000 + i, prose(500 + i)) for i in range(60)]
+    got = terms_of(privacy.find_private(documents(rows)), rows)
+    assert all("zebediah" in got[i] for i, _ in rows[:120])
+
+
 def test_leaked_items_are_found(spark, documents, odd_rows):
     items = [(i, prose(900 + i, 30).replace("\n", ". ")) for i in range(5)]
     bench = spark.createDataFrame([*items, (8, None), (9, "!?")], "item_id long, text string")

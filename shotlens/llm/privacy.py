@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,6 +25,7 @@ KINDS = (*PATTERNS, TERM)
 _COMPILED = {k: re.compile(p) for k, p in PATTERNS.items()}
 _BREAK = r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"  # all of ASCII but letters and digits
 _WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
+BITS = 27  # of a word's checksum, in the bitmap that tells which words to look up: 16 MB at most
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
@@ -78,38 +80,76 @@ def _nearby(text: str, start: int, end: int, window: int) -> Iterator[tuple[int,
         yield m.start(), m.end()
 
 
+def _covered(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
+    """One byte per code point of a text: 1 inside the spans."""
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return covered
+
+
+def places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(text_key, start, end)`` of all words in ``texts`` that are among ``terms`` and not part of a protected value.
+
+    Tasks sort out nearly all other words by a bitmap of the terms' checksums, whose size doesn't depend on their
+    number. Only what is left is joined to the terms.
+    """
+    slot = 1 + F.crc32(F.col("term").cast("binary")).bitwiseAND((1 << BITS) - 1)
+    chunks = terms.groupBy(F.bitmap_bucket_number(slot).alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    bitmap = {c["chunk"] - 1: bytes(c["bits"]) for c in chunks}
+
+    def listed(word: str) -> int:
+        at = zlib.crc32(word.encode("utf-8", "replace")) & (1 << BITS) - 1
+        bits = bitmap.get(at >> 15)
+        return bits[at >> 3 & 4095] >> (at & 7) & 1 if bits else 0
+
+    def look(batches):
+        for pdf in batches:
+            rows = []
+            for a, b, text in zip(pdf["a"], pdf["b"], pdf["text"]):
+                if some := set(filter(listed, set(map(str.lower, _WORD.findall(text))))):
+                    covered = _covered(text, find_values(text))
+                    rows += [(a, b, m.group().lower(), m.start(), m.end()) for m in _WORD.finditer(text)
+                             if m.group().lower() in some and not any(covered[m.start():m.end()])]
+            yield pd.DataFrame(rows, columns=["a", "b", "term", "start", "end"])
+
+    found = texts.select("text_key.*", "text").mapInPandas(look, "a long, b int, term string, start long, end long")
+    return found.join(terms, "term", "left_semi").select(F.struct("a", "b").alias("text_key"), "start", "end").distinct()
+
+
 def revealing_terms(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3, window: int = 8, text_col: str = "text") -> DataFrame:
-    """``(text_key, start, end)`` of the words that give away a protected value beside them.
+    """``(text_key, start, end)`` of the words that give away a protected value.
 
     How much a word tells about a value is their pointwise mutual information over all distinct texts, as a share of
     the value's own information: at 1, whoever sees the word knows the value. Words reach the threshold only if
-    ``min_texts`` different texts have them beside the value; a pair that is met once or twice is no evidence.
+    ``min_texts`` different texts have them beside the value; a pair that is met once or twice is no evidence. A word
+    that tells a value is found wherever it stands, in texts without the value too.
     """
     def context(batches):
         for pdf in batches:
             rows = []
-            for key, text in zip(pdf["text_key"], pdf["text"]):
-                taken = find_values(text)
+            for a, b, text in zip(pdf["a"], pdf["b"], pdf["text"]):
+                taken, pairs = find_values(text), set()
+                covered = _covered(text, taken)
                 for kind, start, end in taken:
-                    value = f"{kind}:{text[start:end].lower()}"
-                    for a, b in _nearby(text, start, end, window):
-                        if not any(s < b and a < e for _, s, e in taken):
-                            rows.append((key["a"], key["b"], value, text[a:b], a, b))
-            yield pd.DataFrame(rows, columns=["a", "b", "value", "term", "start", "end"])
+                    near = {text[i:j].lower() for i, j in _nearby(text, start, end, window) if not any(covered[i:j])}
+                    pairs.update((f"{kind}:{text[start:end].lower()}", term) for term in near)
+                rows += [(a, b, *pair) for pair in pairs]
+            yield pd.DataFrame(rows, columns=["a", "b", "value", "term"])
 
     texts = docs.select(whole_text(text_col).alias("text")).withColumn("text_key", content_key(F.col("text")))
-    beside = (texts.filter(F.col("text").rlike("[0-9@]")).mapInPandas(context, "a long, b int, value string, term string, start long, end long")
-              .select(F.struct("a", "b").alias("text_key"), "value", F.lower("term").alias("term"), "start", "end").distinct())
-    pairs = beside.groupBy("value", "term").agg(F.count_distinct("text_key").alias("both")).filter(F.col("both") >= min_texts)
-    values = beside.groupBy("value").agg(F.count_distinct("text_key").alias("n_value"))
+    beside = (texts.filter(F.col("text").rlike("[0-9@]")).select("text_key.*", "text")
+              .mapInPandas(context, "a long, b int, value string, term string").distinct().checkpoint())
+    pairs = beside.groupBy("value", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= min_texts)
+    values = beside.select("a", "b", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     # Words are counted by hash, once per distinct text, and summed up in each task before anything is exchanged.
     counts = (texts.dropDuplicates(["text_key"]).select(F.explode(F.array_distinct(F.transform(F.split(F.lower("text"), _BREAK), lambda w: F.xxhash64(w)))).alias("term_key"))
               .groupBy("term_key").agg(F.count("*").alias("n_term")))
     n = texts.select("text_key").distinct().count()
     told = F.log(n * F.col("both") / (F.col("n_value") * F.col("n_term"))) / F.log(F.lit(max(n, 2)) / F.col("n_value"))
     telling = (pairs.join(values, "value").withColumn("term_key", F.xxhash64("term")).join(counts, "term_key")
-               .filter(F.col("n_value") < n).filter(told >= threshold).select("value", "term"))
-    return beside.join(telling, ["value", "term"]).select("text_key", "start", "end").distinct()
+               .filter(F.col("n_value") < n).filter(told >= threshold).select("term").distinct().checkpoint())
+    return places(texts, telling)
 
 
 def find_private(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3, window: int = 8, text_col: str = "text") -> DataFrame:

@@ -94,6 +94,15 @@ def test_copies_dont_change_what_a_word_tells(documents):
     assert all("zebediah" in got[i] for i, _ in rows[:120])
 
 
+def test_revealing_words_are_found_everywhere(documents):
+    # Names and addresses made up for the test.
+    rows = [(i, f"{prose(i)} zebediah writes from zeb@mail.example.com") for i in range(6)]
+    rows += [(10, f"Zebediah at home\n{prose(10)} zeb@mail.example.com"), (11, f"{prose(11)} ask Zebediah")]
+    rows += [(100 + i, prose(500 + i)) for i in range(200)]
+    got = terms_of(privacy.find_private(documents(rows)), rows)
+    assert "Zebediah" in got[10] and got[11] == {"Zebediah"} and not got[100]
+
+
 def test_leaked_items_are_found(spark, documents, odd_rows):
     items = [(i, prose(900 + i, 30).replace("\n", ". ")) for i in range(5)]
     bench = spark.createDataFrame([*items, (8, None), (9, "!?")], "item_id long, text string")

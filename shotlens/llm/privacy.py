@@ -25,6 +25,7 @@ KINDS = (*PATTERNS, TERM)
 _COMPILED = {k: re.compile(p) for k, p in PATTERNS.items()}
 _BREAK = r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"  # all of ASCII but letters and digits
 _WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
+SHARED = "*"  # begins the names of traits that values share
 BITS = 27  # of a word's checksum, in the bitmap that tells which words to look up: 16 MB at most
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
@@ -69,6 +70,18 @@ def find_values(text: str | None) -> list[tuple[str, int, int]]:
     return [(k, m.start(), m.end()) for k in PATTERNS for m in _matches(k, text or "") if _valid(k, m.group())]
 
 
+def _traits(kind: str, value: str) -> list[str]:
+    """What a value has in common with others: its kind, and the name and domain or the leading digits."""
+    if kind == "email":
+        parts = value.split("@")
+    elif kind == "ip":
+        parts = [".".join(value.split(".")[:2])]
+    else:
+        digits = re.sub(r"[^0-9]", "", value)
+        parts = [digits[:6] if kind == "card" else digits[:-7]]  # the issuer; country and area
+    return [f"{SHARED}{kind}", *[f"{SHARED}{kind}:{i}:{part}" for i, part in enumerate(parts)]]
+
+
 def _nearby(text: str, start: int, end: int, window: int) -> Iterator[tuple[int, int]]:
     """The words among the ``window`` nearest on either side of a value."""
     reach = 40 * window
@@ -117,13 +130,15 @@ def places(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return found.join(terms, "term", "left_semi").select(F.struct("a", "b").alias("text_key"), "start", "end").distinct()
 
 
-def revealing_terms(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3, window: int = 8, text_col: str = "text") -> DataFrame:
+def revealing_terms(docs: DataFrame, threshold: float = 0.8, window: int = 8, text_col: str = "text") -> DataFrame:
     """``(text_key, start, end)`` of the words that give away a protected value.
 
     How much a word tells about a value is their pointwise mutual information over all distinct texts, as a share of
-    the value's own information: at 1, whoever sees the word knows the value. Words reach the threshold only if
-    ``min_texts`` different texts have them beside the value; a pair that is met once or twice is no evidence. A word
-    that tells a value is found wherever it stands, in texts without the value too.
+    the value's own information: at 1, whoever sees the word knows the value. So a rare word beside a value that is met
+    once tells it, and so does a rare word that is part of a mail address. More common words can tell what many values
+    share, such as a mail domain, an area code or the kind: they are measured in the same way, and must stand beside such
+    values in more texts than chance would bring about once in all texts. A word that tells is found wherever it stands,
+    in texts without the value too.
     """
     def context(batches):
         for pdf in batches:
@@ -133,26 +148,30 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3,
                 covered = _covered(text, taken)
                 for kind, start, end in taken:
                     near = {text[i:j].lower() for i, j in _nearby(text, start, end, window) if not any(covered[i:j])}
-                    pairs.update((f"{kind}:{text[start:end].lower()}", term) for term in near)
+                    value = text[start:end].lower()
+                    own = {w for w in _WORD.findall(value) if not w.isdigit()} if kind == "email" else set()
+                    pairs.update((f"{kind}:{value}", term) for term in near | own)
+                    pairs.update((trait, term) for trait in _traits(kind, value) for term in near)
                 rows += [(a, b, *pair) for pair in pairs]
             yield pd.DataFrame(rows, columns=["a", "b", "value", "term"])
 
     texts = docs.select(whole_text(text_col).alias("text")).withColumn("text_key", content_key(F.col("text")))
     beside = (texts.filter(F.col("text").rlike("[0-9@]")).select("text_key.*", "text")
               .mapInPandas(context, "a long, b int, value string, term string").distinct().checkpoint())
-    pairs = beside.groupBy("value", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= min_texts)
+    pairs = beside.groupBy("value", "term").agg(F.count("*").alias("both"))
     values = beside.select("a", "b", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     # Words are counted by hash, once per distinct text, and summed up in each task before anything is exchanged.
     counts = (texts.dropDuplicates(["text_key"]).select(F.explode(F.array_distinct(F.transform(F.split(F.lower("text"), _BREAK), lambda w: F.xxhash64(w)))).alias("term_key"))
               .groupBy("term_key").agg(F.count("*").alias("n_term")))
     n = texts.select("text_key").distinct().count()
     told = F.log(n * F.col("both") / (F.col("n_value") * F.col("n_term"))) / F.log(F.lit(max(n, 2)) / F.col("n_value"))
+    by_chance = F.col("value").startswith(SHARED) & (F.col("both") * F.log(n / F.col("n_value")) < F.log(F.lit(n)))
     telling = (pairs.join(values, "value").withColumn("term_key", F.xxhash64("term")).join(counts, "term_key")
-               .filter(F.col("n_value") < n).filter(told >= threshold).select("term").distinct().checkpoint())
+               .filter(F.col("n_value") < n).filter((told >= threshold) & ~by_chance).select("term").distinct().checkpoint())
     return places(texts, telling)
 
 
-def find_private(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3, window: int = 8, text_col: str = "text") -> DataFrame:
+def find_private(docs: DataFrame, threshold: float = 0.8, window: int = 8, text_col: str = "text") -> DataFrame:
     """All spans to hide in every whole text: protected values, and the words that reveal them.
 
     Returns the columns of ``docs`` without the text, with ``text_key`` and ``private_spans`` ordered by kind, then
@@ -164,7 +183,7 @@ def find_private(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3, wi
     def values(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in find_values(t)] for t in texts], dtype=object)
 
-    terms = (revealing_terms(docs, threshold, min_texts, window, text_col).groupBy("text_key")
+    terms = (revealing_terms(docs, threshold, window, text_col).groupBy("text_key")
              .agg(F.array_sort(F.collect_list(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms")))
     kept = others(docs, text_col, "text_key", "private_spans")
     found = docs.select(as_row(kept).alias("row"), content_key(whole_text(text_col)).alias("text_key"), values(text_col).alias("values"))

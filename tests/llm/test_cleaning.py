@@ -103,6 +103,16 @@ def test_revealing_words_are_found_everywhere(documents):
     assert "Zebediah" in got[10] and got[11] == {"Zebediah"} and not got[100]
 
 
+def test_words_reveal_values_that_are_met_once(documents):
+    # Names, addresses and numbers made up for the test.
+    rows = [(i, f"{prose(i)} the office of acme has mail{i}@acme-works.example.com for the {prose(50 + i)}") for i in range(12)]
+    rows += [(20, f"Tobermory\n{prose(20)} the tobermory.9@example.org for the {prose(21)}"), (21, f"{prose(22)} the quillfeather +1 (456) 555-2186 for the {prose(23)}")]
+    rows += [(100 + i, f"{prose(500 + i)} the office for the {prose(900 + i)}") for i in range(200)]
+    got = terms_of(privacy.find_private(documents(rows)), rows)
+    assert all("acme" in got[i] for i in range(12)) and "Tobermory" in got[20] and "quillfeather" in got[21]
+    assert not {"the", "for", "office"} & set().union(*got.values())
+
+
 def test_leaked_items_are_found(spark, documents, odd_rows):
     items = [(i, prose(900 + i, 30).replace("\n", ". ")) for i in range(5)]
     bench = spark.createDataFrame([*items, (8, None), (9, "!?")], "item_id long, text string")

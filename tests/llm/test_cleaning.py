@@ -129,6 +129,15 @@ def test_leaked_items_are_found(spark, documents, odd_rows):
     assert decontaminate.find_leaks(docs.limit(0), bench).count() == decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_an_item_in_a_third_of_all_documents_is_found(spark, documents):
+    item = " ".join(f"item{i}" for i in range(25))
+    page = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
+    rows = [(i, f"{page(i, 40 + i % 40)} {item if i % 3 == 0 else ''} {page(-i, 80)}") for i in range(900)]
+    bench = spark.createDataFrame([(1, item), (2, prose(1, 30))], "item_id long, text string")
+    got = decontaminate.find_leaks(documents(rows), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 1) for i in range(0, 900, 3)]
+
+
 def test_common_subsequence():
     import numpy as np
     rng = np.random.default_rng(0)

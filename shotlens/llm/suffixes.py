@@ -15,7 +15,8 @@ from shotlens.llm.text import Block, as_row, blocks, mix, others, prepare, whole
 GRAM = 32            # bytes hashed at an anchor
 LAG = 16             # longest period of a repetition that anchors skip
 RUN_BYTES = 32 << 20  # text held by a task before it writes its sorted runs
-CROWD = 1_000_000      # occurrences of a gram beyond which its windows are compared by hash
+GROUP_BYTES = 256 << 20  # memory for comparing the suffixes that meet in a task
+HASH_BYTES = 40      # needed for each byte before an anchor while it is hashed
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -169,12 +170,15 @@ def _ranges(owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarra
 SPANS = "a long, b int, first long, last long"
 
 
-def repeated_spans(rows: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
+def repeated_spans(rows: DataFrame, length: int = 400, crowd: int | None = None, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``(a, b, first, last)``: the ranges of starts from which ``length`` bytes occur elsewhere too.
 
-    ``rows`` has a text and its content key (``a``, ``b``). Copies of a whole text count once here.
+    ``rows`` has a text and its content key (``a``, ``b``). Copies of a whole text count once here. As many suffixes
+    meet in a task as ``group_bytes`` have room for; there are as many groups as that takes. Grams that occur more than
+    ``crowd`` times, by default those that don't fit into a group, have their windows compared by hash.
     """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(1, group_bytes // (HASH_BYTES * length))
+    crowd = most if crowd is None else min(crowd, most)
 
     def place(batches):
         for pdf in batches:
@@ -188,8 +192,11 @@ def repeated_spans(rows: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     # First only the anchors travel. A window can't be repeated unless its anchor's gram is.
     placed = rows.select("a", "b", "text").mapInPandas(place, "gram long, a long, b int, place long").checkpoint()
     where = F.struct("a", "b", F.shiftright("place", 24))
-    grams = (placed.groupBy("gram").agg(F.min(where).alias("x"), F.max(where).alias("y"), F.count("*").alias("n")).filter("x != y")
-             .select(F.bitwise_not("gram").alias("other"), F.when(F.col("n") > crowd, -1).otherwise(F.pmod("gram", F.lit(n))).cast("int").alias("bucket")))
+    again = placed.groupBy("gram").agg(F.min(where).alias("x"), F.max(where).alias("y"), F.count("*").alias("n")).filter("x != y")
+    fits = F.col("n") <= crowd
+    total, crowded = again.agg(F.sum(F.when(fits, F.col("n"))), F.count_if(~fits)).first()
+    n = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total or 0) // most + 1)
+    grams = (again.select(F.bitwise_not("gram").alias("other"), F.when(~fits, -1).otherwise(F.pmod("gram", F.lit(n))).cast("int").alias("bucket")))
     # The complement hides that the grams are dealt out by gram already: the join then has exchanges of its own, and Spark
     # splits the partition of a gram that very many texts have.
     wanted = placed.join(grams, F.bitwise_not(placed["gram"]) == grams["other"]).groupBy("a", "b").agg(F.collect_set(F.struct("place", "bucket")).alias("wanted"))
@@ -199,11 +206,13 @@ def repeated_spans(rows: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
         seen, size = set(), 0
 
         def write():
-            for bucket, entries in held.items():
+            done = []
+            while held:
+                bucket, entries = held.popitem()
                 entries.sort(key=lambda e: e[:2])
                 common, rest = front_code([e[0] for e in entries])
-                yield pd.DataFrame({"bucket": [bucket], "run": [pickle.dumps((common, rest, *zip(*[e[1:] for e in entries])))]})
-            held.clear()
+                done.append((bucket, pickle.dumps((common, rest, *zip(*[e[1:] for e in entries])))))
+            yield pd.DataFrame(done, columns=["bucket", "run"])
 
         for pdf in batches:
             for a, b, text, found in zip(pdf["a"], pdf["b"], pdf["text"], pdf["wanted"]):
@@ -224,19 +233,28 @@ def repeated_spans(rows: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         loaded = [pickle.loads(r) for r in pdf["run"]]
-        common, entries, seen, least = [], [], set(), 1 << 30
+        common, entries, seen, least, found = [], [], set(), 1 << 30, []
+
+        def compare():
+            left, near, a, b, anchor = zip(*entries)
+            which, back = repeated_windows(np.array(common), left, np.array(near), length)
+            owner, first, last = _ranges(which, np.array(anchor)[which] - back)
+            found.append(pd.DataFrame({"a": np.array(a)[owner], "b": np.array(b)[owner], "first": first, "last": last}))
+            for x in (common, entries, seen):
+                x.clear()
+
         for run, i, n_shared, _ in merge_runs([r[:2] for r in loaded]):
             entry = tuple(column[i] for column in loaded[run][2:])
             least = min(least, n_shared)
+            if least < GRAM and len(entries) > most // 4:  # another gram begins, which has no windows in common with these
+                compare()
             if entry[2:] not in seen:  # a copy of the whole text in another task is the same place
                 seen.add(entry[2:])
                 common.append(least)
                 entries.append(entry)
                 least = 1 << 30
-        left, near, a, b, anchor = zip(*entries)
-        which, back = repeated_windows(np.array(common), left, np.array(near), length)
-        owner, first, last = _ranges(which, np.array(anchor)[which] - back)
-        return pd.DataFrame({"a": np.array(a)[owner], "b": np.array(b)[owner], "first": first, "last": last})
+        compare()
+        return pd.concat(found)
 
     def hashed(batches):
         for pdf in batches:
@@ -251,7 +269,7 @@ def repeated_spans(rows: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
 
     texts = rows.join(wanted.hint("shuffle_hash"), ["a", "b"])
     merged = texts.mapInPandas(runs, "bucket int, run binary").groupBy("bucket").applyInPandas(merge, SPANS)
-    if grams.filter("bucket < 0").isEmpty():
+    if not crowded:
         return merged
     # Grams that very many texts have: a group for each window, which sums up in the tasks and can't grow hot.
     windows = texts.filter(F.exists("wanted", lambda w: w["bucket"] < 0)).mapInPandas(hashed, "x long, y long, a long, b int, first long").distinct()
@@ -260,7 +278,8 @@ def repeated_spans(rows: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     return merged.unionByName(windows.join(twice, ["x", "y"]).select("a", "b", "first", F.col("first").alias("last")))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", crowd: int | None = None,
+                   group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Take out of every text all bytes covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are UTF-8; "anywhere" is any place in any document, the same one included. Strings are judged on the texts as
@@ -277,7 +296,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", c
     kept = others(docs, text_col, "n_bytes", "n_removed", "n_spans", "kept")
     rows = docs.select(as_row(kept).alias("row"), F.xxhash64(text).alias("a"), F.hash(text).alias("b"), text.alias("text"))
     copies = rows.groupBy("a", "b").count().filter("count > 1").select("a", "b", F.lit(0).alias("first"), F.lit(1 << 40).alias("last"))
-    spans = (repeated_spans(rows, length, crowd).unionByName(copies).groupBy("a", "b")
+    spans = (repeated_spans(rows, length, crowd, group_bytes).unionByName(copies).groupBy("a", "b")
              .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")

@@ -23,12 +23,12 @@ def cut_by_hand(texts, length):
         yield len(d), sum(gone), sum(map(bool, bytes(gone).split(b"\0"))), bytes(x for x, y in zip(d, gone) if not y)
 
 
-@pytest.mark.parametrize("crowd", [10_000, 3])
-def test_removed_bytes_match_brute_force(documents, odd_rows, crowd):
+@pytest.mark.parametrize("limits", [{"crowd": 10_000}, {"crowd": 3}, {"group_bytes": 40_000}])
+def test_removed_bytes_match_brute_force(documents, odd_rows, limits):
     passage, r = prose(99, 200), random.Random(5)
     rows = list(odd_rows) + [(20 + i, prose(20 + i) + "\n" + passage[r.randrange(300):r.randrange(500, 1200)] + prose(50 + i)) for i in range(12)]
     rows += [(60, "na " * 300), (61, "la " * 90 + "na " * 150), (62, passage + passage)]
-    got = suffixes.remove_repeats(documents(rows), length=120, crowd=crowd).collect()
+    got = suffixes.remove_repeats(documents(rows), length=120, **limits).collect()
     want = Counter((r[0], *cut) for r, cut in zip(rows, cut_by_hand([r[1] for r in rows], 120)))
     assert Counter((g.doc_id, g.n_bytes, g.n_removed, g.n_spans, bytes(g.kept)) for g in got) == want
     assert sum(g.n_removed > 0 for g in got) > 12

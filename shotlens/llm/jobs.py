@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotlens.llm import decontaminate, lines, packing, privacy, quality, simhash, suffixes, toxicity, urls
+from shotlens.llm import decontaminate, lines, neighbours, packing, privacy, quality, resample, search, simhash, suffixes, toxicity, urls
 from shotlens.sources.tables import read_table
 
 # Host, path and verdict of the site list: most of .com is open, some language sections are closed.
@@ -79,3 +79,18 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document when all strings of 400 bytes that occur twice are taken out."""
     found = suffixes.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that their words resemble those of the benchmark."""
+    return resample.draw_like_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

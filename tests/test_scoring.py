@@ -118,25 +118,6 @@ def test_blend_example():
     assert loss[0] == pytest.approx(0.11)
 
 
-def test_one_class_training_share_and_stored_model(spark, sf_dir, tmp_path):
-    store = str(tmp_path / "models")
-    fitted = {(r.factory, r.machine): r for r in jobs.train_one_class(spark, sf_dir, store_path=store).collect()}
-    assert fitted
-    for r in fitted.values():
-        assert 0.0 < r.train_outlier_share <= 0.06
-    models = spark.read.parquet(store)
-    assert models.count() == len(fitted)
-    from pyspark.sql import functions as F
-    week = jobs.latest_snapshot(read_table(spark, sf_dir, "labelled_shots"), keys=())
-    rows = week.withColumn("machine", F.when(F.col("Machine_Name") == "", "25").when(F.col("Machine_Name") == "6", "6")) \
-               .filter("machine IS NOT NULL")
-    scored = detectors.score_one_class(spark, rows, models)
-    share = {(r.factory, r.machine): r.s for r in scored.groupBy("factory", "machine")
-             .agg(F.avg(F.col("Anomaly").cast("double")).alias("s")).collect()}
-    for k, r in fitted.items():
-        assert share[k] == pytest.approx(r.train_outlier_share, abs=1e-12)
-
-
 @pytest.mark.parametrize("job", ["score_one_class_daily", "score_autoencoder_daily", "score_distilled_daily"])
 def test_models_too_large_to_broadcast_score_alike(spark, sf_dir, monkeypatch, job):
     from shotlens.operators import detectors

@@ -165,3 +165,56 @@ def dbscan(points: DataFrame, keys: Sequence[str], pid: str, x: str, y: str, eps
         *keys, F.coalesce(F.col("n_clusters"), F.lit(0)).alias("n_clusters"))
     out = join_on_keys(out, n_clusters, keys)
     return out.select(*keys, F.col("_pid").alias(pid), "core", "noise", "n_clusters")
+
+
+def sparse_points(points: np.ndarray, eps: Sequence[int] = range(1, 10), min_samples: Sequence[int] = range(1, 10)) -> np.ndarray:
+    """Which points of a run are noise under the setting that tells one cluster from the most noise.
+
+    Of all pairs of ``eps`` and ``min_samples`` those with exactly one cluster and some noise are considered; ties go to
+    the smallest ``eps``, then ``min_samples``. Without such a pair no point is noise.
+
+    Distances are computed once for all pairs. Points that share a small cell with enough others are core points of one
+    cluster whatever the setting, so each such cell counts as one node; every other point is a node by itself. What the
+    settings need is the distance between nodes and, for single points, to their nearest neighbours.
+    """
+    least, most, n = min(eps), max(min_samples), len(points)
+    cells, cell, size = np.unique(np.floor(points * (math.sqrt(2) / least)), axis=0, return_inverse=True, return_counts=True)
+    single = size[cell] < most
+    node = np.unique(np.where(single, len(cells) + np.arange(n), cell), return_inverse=True)[1]
+    order = np.argsort(node, kind="stable")
+    x, y = points[order].T
+    node, single = node[order], single[order]
+    first = np.flatnonzero(np.diff(node, prepend=-1))
+    between, nearest = np.full((len(first), len(first)), np.inf), np.zeros((len(first), most))
+    step = max(1, 4_000_000 // n)
+    for i in range(0, n, step):
+        part = slice(i, i + step)
+        square = (x[part, None] - x) ** 2 + (y[part, None] - y) ** 2
+        to = np.minimum.reduceat(square, first, axis=1)
+        own, start = np.unique(node[part], return_index=True)
+        between[own] = np.minimum(between[own], np.minimum.reduceat(to, start, axis=0))
+        alone = square[single[part]]
+        if len(alone):
+            near = np.sort(np.partition(alone, min(most, n) - 1, axis=1)[:, :most], axis=1)
+            nearest[node[part][single[part]]] = np.pad(near, ((0, 0), (0, most - near.shape[1])), constant_values=np.inf)
+
+    best, noise = 0, np.zeros(len(first), dtype=bool)
+    for e in sorted(eps):
+        linked = between <= e * e
+        for m in sorted(min_samples):
+            core = nearest[:, m - 1] <= e * e
+            apart = ~core & ~linked[:, core].any(axis=1)
+            if apart.sum() > best and core.any() and _one_cluster(linked[np.ix_(core, core)]):
+                best, noise = apart.sum(), apart
+    out = np.zeros(n, dtype=bool)
+    out[order] = noise[node]
+    return out
+
+
+def _one_cluster(linked: np.ndarray) -> bool:
+    """Whether all nodes of a graph can be reached from the first."""
+    reached, new = np.zeros(len(linked), dtype=bool), np.arange(1)
+    while len(new):
+        reached[new] = True
+        new = np.flatnonzero(linked[new].any(axis=0) & ~reached)
+    return bool(reached.all())

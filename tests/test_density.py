@@ -78,3 +78,47 @@ def test_weekly_labels_are_whole_and_binary(spark, sf_dir):
     assert len(pdf) and set(pdf.Class) <= {0, 1}
     assert not pdf.isna().any().any()
     assert len(pdf.drop_duplicates()) == len(pdf)
+
+
+def direct_search(points):
+    """Noise under the best of all 81 settings, each clustered by itself."""
+    best, out = 0, np.zeros(len(points), dtype=bool)
+    for e in range(1, 10):
+        for m in range(1, 10):
+            _, noise, n = brute(points, e, m)
+            if n == 1 and noise.sum() > best:
+                best, out = noise.sum(), noise
+    return out
+
+
+def test_best_setting_equals_a_direct_search():
+    rng = np.random.default_rng(11)
+    found = 0
+    for i in range(60):
+        far = rng.normal(size=(rng.integers(0, 12), 2)) * rng.uniform(2, 12)
+        pts = np.vstack([rng.normal(size=(rng.integers(1, 150), 2)) * rng.uniform(0.1, 3), far, far[:2]])
+        pts = np.round(pts) if i % 4 == 0 else pts  # distances that equal eps
+        got = density.sparse_points(pts)
+        assert (got == direct_search(pts)).all()
+        found += got.any()
+    assert found > 20
+    dense = np.vstack([rng.normal(size=(20_000, 2)), [[30, 30]]])
+    assert density.sparse_points(dense)[-1]
+
+
+def test_weekly_labels_follow_the_best_setting(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from shotlens.operators import cleaning
+    from shotlens.schema import FENCE_COLS
+    from shotlens.sources.tables import shot_rows
+    path = str(tmp_path / "labels")
+    out = jobs.label_defects_weekly(spark, sf_dir, snapshot_path=path).toPandas()
+    week = shot_rows(spark, sf_dir).filter("TimeStamp > '2026-09-24' and TimeStamp < '2026-10-01'")
+    rows = jobs.embed(cleaning.quantile_fence(week, jobs.GROUP, FENCE_COLS), jobs.GROUP).select(*jobs.GROUP, "run_id", "idx", "x", "y").toPandas()
+    want = {}
+    for _, run in rows.groupby([*jobs.GROUP, "run_id"], dropna=False):
+        noise = direct_search(run[["x", "y"]].to_numpy()) if run.x.notna().all() else np.zeros(len(run), dtype=bool)
+        want |= {(f, i): max(int(d), want.get((f, i), 0)) for f, i, d in zip(run.factory, run.idx, noise)}
+    assert out.Class.sum() > 0 and all(c == want[f, i] for f, i, c in zip(out.factory, out.idx, out.Class))
+    jobs.label_defects_weekly(spark, sf_dir, snapshot_path=path)
+    assert spark.read.parquet(path).count() == len(out)  # the same date is replaced

@@ -37,12 +37,12 @@ def simhash(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprint(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, fp)`` per row, the fingerprint as a signed long."""
+    """``(doc_id, text_key, fp)`` per row: a hash of the whole text, and the fingerprint as a signed long."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.select(F.col(id_col).alias("doc_id"), of(F.col(text_col)).alias("fp"))
+    return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), of(F.col(text_col)).alias("fp"))
 
 
 class VantageTree:
@@ -165,7 +165,7 @@ def near_links(fps: DataFrame, max_distance: int = 2) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``(doc_id, fp, component_id)`` per row: the group of documents linked by fingerprints within ``max_distance``
+    """``(doc_id, text_key, fp, component_id)`` per row: the group of documents linked by fingerprints within ``max_distance``
     bits, named by its smallest id.
 
     NULL and empty texts have fingerprint 0 and are linked like any other. Repeated rows give repeated rows. A row
@@ -186,11 +186,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
 def keep_first(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those that repeat another: of each group the one with the smallest id stays.
 
-    Rows without id can't be told apart and stay. Rows that repeat an id are the same document; one of them stays.
+    Rows without id can't be told apart and stay. Of rows that repeat an id and its text one stays. Different texts that
+    share an id are documents of their own: one goes only if it repeats a document with a smaller id.
     """
     found = near_duplicates(docs, shingle, max_distance, id_col, text_col)
-    go = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone_id")).distinct()
-    left = docs.join(go.hint("shuffle_hash"), docs[id_col] == go["gone_id"], "left_anti")
-    if found.groupBy("doc_id").count().filter("doc_id is not null and count > 1").isEmpty():
+    go = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    left = docs.join(go.hint("shuffle_hash"), (docs[id_col] == go["gone_id"]) & (F.xxhash64(docs[text_col]) == go["gone_key"]), "left_anti")
+    if found.groupBy("doc_id", "text_key").count().filter("doc_id is not null and count > 1").isEmpty():
         return left
-    return left.filter(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(left.filter(F.col(id_col).isNull()))
+    return left.filter(F.col(id_col).isNotNull()).dropDuplicates([id_col, text_col]).unionByName(left.filter(F.col(id_col).isNull()))

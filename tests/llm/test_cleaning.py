@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shotlens.llm import decontaminate, fingerprints, lines, privacy, urls
@@ -151,6 +152,11 @@ def test_common_subsequence():
         assert decontaminate.common_subsequence(a, b) == row[-1]
 
 
+def test_long_repetitive_texts_stay_alike():
+    few, many, other = fingerprints.vectors(["na " * 30_000, "na " * 40_000, "la " * 40_000])
+    assert fingerprints.cosine(np.stack([few, few]), np.stack([many, other])).round(3).tolist() == [1.0, 0.0]
+
+
 def test_fingerprints_add_up():
     a, b = prose(1), prose(2)
     whole = fingerprints.vectors([a + "\n" + b, b + "\n" + a, a, b, None, "", a])

@@ -109,3 +109,9 @@ def test_odd_documents_are_grouped_and_one_of_each_stays(documents, odd_rows):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.filter(F.col("doc_id").isNotNull()).collect()) == [1, 4, 5, 6, 7]
     assert left.filter("doc_id is null").count() == 2
+
+
+def test_texts_that_share_an_id_are_not_lost(documents):
+    a, b, c = prose(1), prose(2), prose(3)
+    left = simhash.keep_first(documents([(1, a), (2, a), (2, b), (3, c), (3, c)])).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, a), (2, b), (3, c)]

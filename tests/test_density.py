@@ -107,7 +107,6 @@ def test_best_setting_equals_a_direct_search():
 
 
 def test_weekly_labels_follow_the_best_setting(spark, sf_dir, tmp_path):
-    from pyspark.sql import functions as F
     from shotlens.operators import cleaning
     from shotlens.schema import FENCE_COLS
     from shotlens.sources.tables import shot_rows

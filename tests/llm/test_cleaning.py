@@ -1,5 +1,6 @@
 """Line, URL, personal data and benchmark operators on small rows."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -139,6 +140,21 @@ def test_an_item_in_a_third_of_all_documents_is_found(spark, documents):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 1) for i in range(0, 900, 3)]
 
 
+def test_reworded_items_are_found(spark, documents):
+    r = random.Random(4)
+    items = [(i, prose(3000 + i, 36).replace("\n", " ")) for i in range(60)]
+    planted = []
+    for i, text in items:  # three words in ten are others, but for the last sentence
+        words = text.split()
+        for j in r.sample(range(len(words) - 6), 9):
+            words[j] = r.choice(prose(r.randrange(9999)).split())
+        planted.append((1000 + i, f"{prose(i, 20 + i)} {' '.join(words[:-6])}. {' '.join(words[-6:])} {prose(500 + i, 70)}"))
+    bench = spark.createDataFrame([(i, " ".join(t.split()[:-6]) + ". " + " ".join(t.split()[-6:])) for i, t in items], "item_id long, text string")
+    clean = [(i, prose(7000 + i, 200)) for i in range(300)]
+    got = {(x.doc_id, x.item_id) for x in decontaminate.find_leaks(documents(planted + clean), bench).collect()}
+    assert got <= {(1000 + i, i) for i, _ in items} and len(got) >= 54
+
+
 def test_common_subsequence():
     import numpy as np
     rng = np.random.default_rng(0)

@@ -90,3 +90,15 @@ def test_informative_features_agree_with_work_intervals(spark, sf_dir):
     for r in got.values():
         assert (r.idle_spans is None) == (r.n_distinct < 40)
         assert r.informative == bool(r.idle_spans and r.idle_spans >= 1)
+
+
+def test_peripherals_meet_shots_without_pairing_them(spark):
+    t = lambda s: dt.datetime(2026, 9, 20, 10) + dt.timedelta(seconds=s)
+    shots = spark.createDataFrame([("f", "06", "a", t(0)), ("f", "06", "b", t(600)), ("f", "06", "b", t(600)), ("f", "06", "c", t(601)),
+                                   ("f", None, "d", t(0)), ("f", "06", "e", None)], "factory string, s string, idx string, TimeStamp timestamp")
+    readings = spark.createDataFrame([("f", "TCU-06", "x", t(0), 1.0), ("f", "DRY-06", "x", t(1), 2.0), ("f", "DRY-06", "y", t(-1), 3.0)],
+                                     "factory string, device string, _field string, _time timestamp, _v double")
+    out = series.asof_readings(shots, readings, {"x": "TCU", "y": "DRY"}, "s", 600)
+    assert sorted((r.idx, r.x, r.y) for r in out.collect()) == [
+        ("a", 1.0, 3.0), ("b", 1.0, None), ("b", 1.0, None), ("c", None, None), ("d", None, None), ("e", None, None)]
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()

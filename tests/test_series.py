@@ -102,3 +102,11 @@ def test_peripherals_meet_shots_without_pairing_them(spark):
     assert sorted((r.idx, r.x, r.y) for r in out.collect()) == [
         ("a", 1.0, 3.0), ("b", 1.0, None), ("b", 1.0, None), ("c", None, None), ("d", None, None), ("e", None, None)]
     assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_regular_series_are_ordered_once(spark):
+    df = frame(spark, [1.0] * 10, [i * 30000 for i in range(10)])
+    out = series.regularize(df, ["factory", "Machine_Name"], min_rows=10, value="x")
+    assert sorted((r.position, r.regular, r.step_seconds) for r in out.collect()) == [(i, True, 30000.0) for i in range(10)]
+    assert series.regularize(df, ["factory", "Machine_Name"], min_rows=11, value="x").count() == 0
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") <= 2

@@ -147,15 +147,12 @@ def informative_features(spark: SparkSession, data_dir: str, min_distinct: int =
     of them, the number of idle spans that reveal working intervals."""
     from shotlens.schema import PROCESS_COLS
     rows = _timed_shots(spark, data_dir).select(*GROUP, "idx", "TimeStamp", *PROCESS_COLS)
-    long = rows.unpivot([*GROUP, "idx", "TimeStamp"], PROCESS_COLS, "feature", "value") \
-               .withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
     keys = [*GROUP, "feature"]
     distinct = shot_rows(spark, data_dir).select(*GROUP, *PROCESS_COLS).unpivot(GROUP, PROCESS_COLS, "feature", "v") \
         .withColumn("v", F.nanvl("v", F.lit(None).cast("double"))) \
         .groupBy(*keys).agg(F.count_distinct("v").alias("n_distinct"))
     wanted = distinct.filter(F.col("n_distinct") >= min_distinct).select(*keys)
-    long = join_on_keys(long, wanted, keys, "left_semi")
-    spans, _, _ = series.idle_spans(long, keys, "value", q, idle_len)
+    spans = series.idle_spans_by_column(rows, GROUP, PROCESS_COLS, q, idle_len)
     counts = spans.groupBy(*keys).agg(F.count(F.lit(1)).alias("_spans"))
     out = join_on_keys(join_on_keys(distinct, wanted.withColumn("_ok", F.lit(True)), keys, "left"),
                               counts, keys, "left")

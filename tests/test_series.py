@@ -110,3 +110,14 @@ def test_regular_series_are_ordered_once(spark):
     assert sorted((r.position, r.regular, r.step_seconds) for r in out.collect()) == [(i, True, 30000.0) for i in range(10)]
     assert series.regularize(df, ["factory", "Machine_Name"], min_rows=11, value="x").count() == 0
     assert out._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") <= 2
+
+
+def test_idle_spans_of_many_columns_match_those_of_each(spark):
+    vals = [5, 5, 5, 0, 0, 0, 5, 5, None, 5, 0, 0, 0, 0, 0, 5]
+    df = frame(spark, [None if v is None else float(v) for v in vals], [i * 20000 for i in range(len(vals))]).selectExpr("*", "5 - x AS y")
+    keys = ["factory", "Machine_Name"]
+    got = series.idle_spans_by_column(df, keys, ["x", "y"], 0.25, 3, chunk=4)
+    for c in ("x", "y"):
+        want = series.idle_spans(df, keys, c, 0.25, 3)[0]
+        assert sorted((r.s, r.e, r.len) for r in got.filter(f"feature = '{c}'").collect()) == sorted((r.s, r.e, r.len) for r in want.collect())
+    assert got.count() > 2

@@ -72,6 +72,29 @@ def test_settings_as_columns_match_all_pairs(spark):
         assert set(g.n_clusters) == {n}
 
 
+def test_crowded_cells_are_clustered_like_all_pairs(spark):
+    # Made-up points: two dense arcs about eps apart, so that boxes have to be split before their cells are told apart.
+    rng = np.random.default_rng(5)
+    angle, far = rng.uniform(0, 1.5, 400), np.repeat([3.0, 4.02], 200)
+    pts = np.column_stack([far * np.cos(angle), far * np.sin(angle)])
+    rows = [(float(gap), i, float(p[0] * gap), float(p[1] * gap)) for gap in (0.97, 1.0, 1.05) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "gap double, pid long, x double, y double")
+    got = density.dbscan(df, ["gap"], "pid", "x", "y", 1.0, 4).toPandas().groupby("gap").n_clusters.unique()
+    want = {gap: brute(pts * gap, 1.0, 4)[2] for gap in (0.97, 1.0, 1.05)}
+    assert {g: list(n) for g, n in got.items()} == {g: [n] for g, n in want.items()} and set(want.values()) == {1, 2}
+    places = df.selectExpr("gap", "x _x", "y _y", "1D _eps")
+    links = [{tuple(r) for r in density.linked_cells(places, ["gap"], n).collect()} for n in (1, 7)]
+    assert links[0] == links[1]
+
+
+def test_a_cell_of_very_many_points_needs_no_pairs(spark):
+    # Made-up points: a million different ones in a square smaller than eps, one near its corner and one far off.
+    df = spark.range(1_000_000).selectExpr("'g' g", "id pid", "id / 4e6 x", "(id % 1000) / 4e3 y")
+    df = df.unionByName(spark.createDataFrame([("g", -1, 0.7, 0.2), ("g", -2, 9.0, 9.0)], "g string, pid long, x double, y double"))
+    out = density.dbscan(df, ["g"], "pid", "x", "y", 0.5, 10)
+    assert out.filter("core").count() == 1_000_001 and [r.pid for r in out.filter("noise").collect()] == [-2]
+
+
 def test_weekly_labels_are_whole_and_binary(spark, sf_dir):
     out = jobs.label_defects_weekly(spark, sf_dir)
     pdf = out.toPandas()

@@ -1,12 +1,15 @@
 """Line, URL, personal data and benchmark operators on small rows."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shotlens.llm import decontaminate, fingerprints, lines, privacy, urls
+from shotlens.llm.text import content_key, whole_text
 
 from .conftest import prose
 
@@ -56,7 +59,6 @@ def test_url_rules(spark):
 
 
 def test_values_are_found_from_the_left():
-    import re
     # Addresses and numbers made up for the test.
     text = ("a@b@c.de x..y@host.example.com, @no.com 10.0.0.256 1.2.3.4.5 4111 1111 1111 1111 4111-1111-1111-1112 +1 (456) 555-2186 "
             "+12 me%+x@a-b.c.d._ 4532015112830366 q@w.e@r.t a@.b u@v")
@@ -82,6 +84,16 @@ def test_words_that_reveal_a_value_are_found(documents, odd_rows):
     assert privacy.find_private(docs.limit(0)).count() == 0
 
 
+def test_words_count_once_for_all_copies_of_a_text(documents, odd_rows):
+    docs = documents([*odd_rows, *[(100 + i, prose(100 + i // 3)) for i in range(30)]])
+    texts = docs.select(whole_text().alias("text")).withColumn("text_key", content_key(F.col("text")))
+    counts = privacy.word_counts(texts)
+    want = Counter(w for t in {r.text for r in texts.collect()} for w in set(re.split(r"[^a-z0-9\x80-\U0010ffff]+", t.lower())))
+    keys = docs.sparkSession.createDataFrame([(w,) for w in want], "w string").select("w", F.xxhash64("w").alias("term_key"))
+    assert {r.w: r.n_term for r in counts.join(keys, "term_key").collect()} == want and counts.count() == len(want)
+    assert privacy.word_counts(texts.filter("text = 'one'")).count() == 1
+
+
 def terms_of(found, rows):
     """The revealing words found in each document."""
     text = dict(rows)

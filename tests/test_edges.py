@@ -73,3 +73,21 @@ def test_unsettled_components_are_an_error(spark):
     with pytest.raises(RuntimeError):
         components(nodes, edges, [], max_rounds=1)
     assert {r.label for r in components(nodes, edges, []).collect()} == {0}
+
+
+def test_series_are_written_whole_without_sorting(spark, tmp_path, monkeypatch):
+    """Files of several series stay open; tasks with more series than that still write every row."""
+    from shotlens.sources import sinks
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+    writer = type(spark.range(1).write)
+    write = writer.csv
+    monkeypatch.setattr(writer, "csv", lambda self, *a, **k: (seen.append(int(spark.conf.get(name))), write(self, *a, **k))[1])
+    df = spark.range(200).selectExpr("concat('f', id % 7) AS factory", "'m' AS machine_slot", "id AS value")
+    for limit in (256, 3):
+        monkeypatch.setattr(sinks, "OPEN_SERIES", limit)
+        path = str(tmp_path / str(limit))
+        write_series_csv(df, path)
+        back = spark.read.option("header", True).csv(path).toDF("value", "factory", "machine_slot")
+        assert sorted((r.factory, int(r.value)) for r in back.collect()) == sorted((r.factory, r.value) for r in df.collect())
+    assert seen == [256, 3] and spark.conf.get(name) == before

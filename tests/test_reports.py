@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +83,25 @@ def test_skew_is_zero_for_constants_and_null_below_three(spark):
     assert reports.feature_skew(df, ["factory"], ["a"]).first().skew == 0.0
 
 
+def test_correlation_reads_each_row_once(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(1e6, 1, (600, 4))
+    x[:, 1] += x[:, 0]
+    x[rng.random(x.shape) < 0.2] = np.nan
+    x[:, 3] = 0.1
+    known = pd.DataFrame(x, columns=list("abcd"))
+    rows = spark.createDataFrame(known.assign(machine=np.where(np.arange(600) % 3 == 0, None, "6"))).repartition(5)
+    got = reports.pairwise_correlation(rows, ["machine"], list("abcd"))
+    assert "Generate" not in got._jdf.queryExecution().toString()  # rows aren't multiplied by the pairs
+    found = {(r.machine, r.feature, r.partner): r.r for r in got.collect()}
+    assert len(found) == 2 * 12
+    for machine, part in ((None, known[::3]), ("6", known[np.arange(600) % 3 > 0])):
+        wanted = part.corr()
+        for a, b in ("ab", "ba", "ac", "bc", "cb"):
+            assert found[machine, a, b] == pytest.approx(wanted.loc[a, b], rel=1e-6)
+        assert found[machine, "a", "d"] is None and found[machine, "d", "c"] is None  # a constant has no deviation
+
+
 def test_approx_fence_keeps_rows_far_from_bounds(spark, sf_dir):
     exact = jobs.quantile_fence_shots(spark, sf_dir).select("factory", "idx").distinct()
     approx = jobs.approx_quantile_fence(spark, sf_dir).select("factory", "idx").distinct()

@@ -111,6 +111,13 @@ def test_approx_covariance_equals_exact_below_anchor_count(spark, sf_dir):
     assert all(same[k] == pytest.approx(exact[k], rel=1e-9) for k in exact)
 
 
+def test_blocks_travel_in_small_batches(spark, sf_dir):
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(size)
+    jobs.covariance_score(spark, sf_dir)
+    assert spark.conf.get(size) == "8m"
+
+
 def test_blend_example():
     x = np.array([[0.0, 1.0]])
     s, t = np.array([[0.2, 0.8]]), np.array([[0.1, 0.9]])
